@@ -33,8 +33,9 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", min_doc_freq: int
     vocabulary is the same whatever the partitioning. idf = ln((n_docs + 1) / (doc_freq + 1)).
     """
     n_docs = docs.count()
-    per_doc = (docs.select(F.monotonically_increasing_id().alias("_doc"),
-                           F.explode(terms_col).alias("term"))
+    # The document id is assigned before the explode, once per document.
+    with_id = docs.select(F.monotonically_increasing_id().alias("_doc"), terms_col)
+    per_doc = (with_id.select("_doc", F.explode(terms_col).alias("term"))
                .groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_c")))
     stats = per_doc.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("_c").cast("long").alias("total_count"))

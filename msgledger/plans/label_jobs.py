@@ -33,13 +33,13 @@ def label_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RESOLVED = """
 WITH t AS (SELECT cluster, nullif(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '') AS l FROM cluster_labels),
-v AS (SELECT cluster, count(*) AS n_rows, count(DISTINCT l) AS n_labels, min(l) AS only FROM t GROUP BY cluster)
+v AS (SELECT cluster, count(*) AS n_rows, count(DISTINCT l) AS n_labels, min(l) AS sole FROM t GROUP BY cluster)
 """
 
 # The validated label table.
 VALIDATED_LABELS_SQL = _RESOLVED + """
 SELECT cluster,
-       CASE WHEN cluster BETWEEN 0 AND 9 AND n_labels = 1 THEN only END AS label,
+       CASE WHEN cluster BETWEEN 0 AND 9 AND n_labels = 1 THEN sole END AS label,
        CASE WHEN cluster NOT BETWEEN 0 AND 9 THEN 'out_of_range' WHEN n_labels = 1 THEN 'ok'
             WHEN n_labels >= 2 THEN 'conflict' ELSE 'blank' END AS status,
        n_rows
@@ -48,7 +48,7 @@ FROM v
 
 # Cluster 0..9 to category.
 CATEGORY_LOOKUP_SQL = _RESOLVED + """
-SELECT CAST(c.cluster AS INTEGER) AS cluster, coalesce(v.only, 'Unknown') AS category
+SELECT CAST(c.cluster AS INTEGER) AS cluster, coalesce(v.sole, 'Unknown') AS category
 FROM range(10) AS c(cluster)
 LEFT JOIN v ON v.cluster = c.cluster AND v.n_labels = 1
 """

@@ -104,7 +104,7 @@ SELECT sms_id, CAST(pos - 1 AS INTEGER) AS pos, token
 FROM (SELECT sms_id, unnest(t) AS token, generate_subscripts(t, 1) AS pos
       FROM (SELECT sms_id,
                    list_filter(regexp_extract_all(lower(coalesce(body, '')), '[A-Za-z0-9_]+'),
-                               x -> NOT list_contains([{_STOP_LIST}], x)) AS t
+                               lambda x: NOT list_contains([{_STOP_LIST}], x)) AS t
             FROM phone_inbox))
 """
 
@@ -112,7 +112,7 @@ _TRAINING_TERMS_SQL = f"""
 training AS (
   SELECT row_number() OVER () AS doc, sender,
          list_filter(regexp_extract_all(lower(coalesce(content, '')), '[A-Za-z0-9_]+'),
-                     x -> NOT list_contains([{_STOP_LIST}], x)) AS t
+                     lambda x: NOT list_contains([{_STOP_LIST}], x)) AS t
   FROM sms_corpus
   WHERE contains(coalesce(content, ''), 'paid') OR contains(coalesce(content, ''), 'debited')
      OR contains(coalesce(content, ''), 'credited') OR contains(coalesce(content, ''), 'transferred')
@@ -137,7 +137,7 @@ FROM vocab
 _INBOX_COUNTS_SQL = f"""
 inbox_terms AS (
   SELECT sms_id, unnest(list_filter(regexp_extract_all(lower(coalesce(body, '')), '[A-Za-z0-9_]+'),
-                                    x -> NOT list_contains([{_STOP_LIST}], x))) AS term
+                                    lambda x: NOT list_contains([{_STOP_LIST}], x))) AS term
   FROM phone_inbox),
 counts AS (
   SELECT i.sms_id, i.term, count(*) AS cnt FROM inbox_terms i JOIN vocab v USING (term)
