@@ -234,3 +234,68 @@ newest AS (SELECT i.user_id, max(i.date_ms) AS newest
 SELECT d.user_id, CAST(coalesce(n.newest, d.old, 0) AS BIGINT) AS last_ms, n.newest IS NOT NULL AS moved
 FROM devices d LEFT JOIN newest n USING (user_id)
 """
+
+# The 20 scored messages with the smallest sms_id.
+PREVIEW_SQL = _STAND_IN + """
+SELECT s.sms_id, s.body AS content, s.amount, s.cluster, coalesce(l.label, 'Unknown') AS category
+FROM scored s LEFT JOIN labels_ok l USING (cluster)
+ORDER BY s.sms_id LIMIT 20
+"""
+
+# Scored messages after a CSV round trip: empty strings read back as null.
+SCORED_EXPORT_SQL = _STAND_IN + """
+SELECT s.sms_id, s.user_id, nullif(s.address, '') AS address, s.ts, nullif(s.body, '') AS body, s.amount,
+       s.cluster, coalesce(l.label, 'Unknown') AS category
+FROM scored s LEFT JOIN labels_ok l USING (cluster)
+"""
+
+_EXAMPLES = _STAND_IN + """,
+tx AS (SELECT * FROM scored
+       WHERE contains(coalesce(body, ''), 'paid') OR contains(coalesce(body, ''), 'debited')
+          OR contains(coalesce(body, ''), 'credited') OR contains(coalesce(body, ''), 'transferred')
+          OR contains(coalesce(body, ''), 'spent') OR contains(coalesce(body, ''), 'received')),
+ex AS (SELECT cluster, min(sms_id) AS example_sms_id, count(*) AS n_messages FROM tx GROUP BY cluster),
+examples AS (SELECT ex.cluster, ex.example_sms_id, coalesce(tx.body, '') AS content, tx.address AS sender,
+                    tx.amount, ex.n_messages
+             FROM ex JOIN tx ON tx.sms_id = ex.example_sms_id)
+"""
+
+# One example per non-empty stand-in cluster of the transaction messages.
+CLUSTER_EXAMPLES_SQL = _EXAMPLES + """
+SELECT cluster, example_sms_id, content, sender, amount, n_messages FROM examples
+"""
+
+# Examples paired with their validated labels.
+LABEL_TABLE_SQL = _EXAMPLES + """
+SELECT e.cluster, l.label, CASE WHEN l.label IS NOT NULL THEN 'labelled' ELSE 'unlabelled' END AS status,
+       e.example_sms_id, e.content AS example_content
+FROM examples e LEFT JOIN labels_ok l USING (cluster)
+"""
+
+# Clusters with examples but no usable label.
+UNLABELLED_SQL = _EXAMPLES + """,
+v AS (SELECT cluster, count(DISTINCT nullif(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '')) AS n
+      FROM cluster_labels GROUP BY cluster)
+SELECT e.cluster, e.n_messages,
+       CASE WHEN v.cluster IS NULL THEN 'missing' WHEN v.n = 0 THEN 'blank' ELSE 'conflict' END AS status
+FROM examples e LEFT JOIN v USING (cluster)
+WHERE v.n IS DISTINCT FROM 1
+"""
+
+# Each device's next upload.
+NEXT_UPLOADS_SQL = """
+SELECT i.user_id,
+       list({'sender': i.address, 'timestamp': i.date_ms, 'content': i.body} ORDER BY i.date_ms, i.sms_id) AS sms_data,
+       max(i.date_ms) AS last_timestamp, count(*) AS n_messages
+FROM phone_inbox i LEFT JOIN sync_cursors c USING (user_id)
+WHERE i.date_ms > coalesce(c.last_ms, 0)
+GROUP BY i.user_id
+"""
+
+# Amounts with the corrected pattern (the boundary before rs / inr written as a consumed character).
+CORRECTED_AMOUNT_SQL = """
+SELECT sms_id, coalesce(TRY_CAST(replace(regexp_extract(coalesce(body, ''),
+       '(?i)(?:(?:^|[^A-Za-z0-9_])(?:rs|inr)\\.?|₹)[ \\t\\n\\v\\f\\r\\x{00A0}]*([0-9]+(?:,[0-9]{2,3})*(?:\\.[0-9]+)?)', 1),
+       ',', '') AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS amount
+FROM phone_inbox
+"""

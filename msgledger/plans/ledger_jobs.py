@@ -12,7 +12,7 @@ from msgledger.functions.render import DEFAULT_LINE_PREFIX, money_line, summary_
 from msgledger.functions.times import utc_iso_millis
 from msgledger.operators import ledger as led
 from msgledger.operators import summary as summ
-from msgledger.plans.upload_jobs import committed_ledger, ingest, stand_in_scorer
+from msgledger.plans.upload_jobs import MERGED_LEDGER_SQL, committed_ledger, ingest, stand_in_scorer
 from msgledger.sources.tables import read_table
 from msgledger.workspace import new_run_dir
 
@@ -160,8 +160,51 @@ SELECT w.request_id, w.user_id, w.period,
        CASE WHEN w.period IS NULL THEN 'invalid_timeframe' ELSE 'ok' END AS status,
        CASE WHEN w.period IS NOT NULL THEN coalesce((SELECT sum(n) FROM counted c WHERE c.request_id = w.request_id), 0) END
          AS total_sms,
-       CASE WHEN w.period IS NOT NULL THEN coalesce((SELECT map_from_entries(list((c.category, c.amount)))
+       CASE WHEN w.period IS NOT NULL THEN coalesce((SELECT map_from_entries(list((c.category, c.amount) ORDER BY c.category))
                                                     FROM counted c WHERE c.request_id = w.request_id), MAP {})
        END AS category_amounts
 FROM w
 """
+
+# Every request answered from the stored ledger merged with the upload ledger.
+ANSWERS_AFTER_INGEST_SQL = (
+    "WITH merged AS (" + MERGED_LEDGER_SQL + "), "
+    + ANSWERS_SQL.replace("WITH r AS", "r AS", 1)
+    .replace("JOIN ledger_docs l", "JOIN merged l").replace("l.date", "l.ts"))
+
+# Every known device's summary for the last week, month and year before 2025-01-20.
+USER_SUMMARY_SQL = """
+WITH p(period, s) AS (VALUES ('week', TIMESTAMPTZ '2025-01-13 00:00:00+00'),
+                             ('month', TIMESTAMPTZ '2024-12-20 00:00:00+00'),
+                             ('year', TIMESTAMPTZ '2024-01-20 00:00:00+00')),
+devices AS (SELECT user_id FROM sync_cursors UNION SELECT user_id FROM ledger_docs WHERE user_id IS NOT NULL),
+c AS (SELECT p.period, l.user_id, coalesce(l.category, 'null') AS category, count(*) AS n,
+             coalesce(sum(l.amount), 0.0) AS amount
+      FROM ledger_docs l JOIN p ON l.date >= p.s AND l.date < TIMESTAMPTZ '2025-01-21 00:00:00+00'
+      GROUP BY ALL),
+s AS (SELECT user_id, period, sum(n) AS total_sms, map_from_entries(list((category, amount) ORDER BY category)) AS m
+      FROM c GROUP BY ALL)
+SELECT d.user_id, p.period, CAST(coalesce(s.total_sms, 0) AS BIGINT) AS total_sms,
+       coalesce(s.m, MAP {}) AS category_amounts
+FROM devices d CROSS JOIN p LEFT JOIN s ON s.user_id = d.user_id AND s.period = p.period
+"""
+
+_OK_ANSWERS = ANSWERS_SQL.replace("SELECT w.request_id, w.user_id, w.period,", "SELECT w.request_id, w.user_id, w.period, w.timeframe, w.requested_at,", 1)
+
+# Display lines of every answered request.
+SUMMARY_LINES_SQL = "WITH a AS (" + _OK_ANSWERS + """)
+SELECT request_id, k AS category,
+       'Amount: $' || CAST(CAST(CAST(v AS VARCHAR) AS DECIMAL(38,2)) AS VARCHAR) AS line
+FROM (SELECT request_id, unnest(map_keys(category_amounts)) AS k, unnest(map_values(category_amounts)) AS v
+      FROM a WHERE status = 'ok')
+"""
+
+# The summary document of every answered request.
+SUMMARY_JSON_SQL = "WITH a AS (" + _OK_ANSWERS + """)
+SELECT request_id,
+       CAST(json_object('totalSMS', CAST(total_sms AS INTEGER),
+                        'lastUpdated', strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%gZ'),
+                        'aggregate', json_object('period', timeframe, 'totalSMS', CAST(total_sms AS INTEGER),
+                                                 'categoryAmounts', to_json(category_amounts))) AS VARCHAR) AS summary
+FROM a WHERE status = 'ok'
+"""

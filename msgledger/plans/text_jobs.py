@@ -167,3 +167,11 @@ UNION ALL
 SELECT NULL, CAST(coalesce((SELECT n_rows FROM counts WHERE sender IS NULL), 0) AS BIGINT),
        CAST((SELECT count(*) FROM counts WHERE sender IS NOT NULL) AS INTEGER)
 """
+
+# Separator tokens of the lower-cased text, numbered from 0.
+SEPARATOR_TOKENS_SQL = """
+SELECT sms_id, CAST(pos - 1 AS INTEGER) AS pos, token
+FROM (SELECT sms_id, unnest(t) AS token, generate_subscripts(t, 1) AS pos
+      FROM (SELECT sms_id, regexp_extract_all(lower(coalesce(body, '')), '[ \\t\\n\\v\\f\\r]+|[^A-Za-z0-9_]+') AS t
+            FROM phone_inbox))
+"""

@@ -118,3 +118,89 @@ def committed_ledger(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     if not is_committed(spark, paths["ledger"]):
         raise RuntimeError(f"ledger at {paths['ledger']} was not completely written")
     return spark.read.parquet(paths["ledger"])
+
+
+_DECODED = """
+b AS (
+  SELECT upload_id, received_at, body,
+         CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_type(body) <> 'OBJECT' THEN 'invalid_json'
+              WHEN coalesce(json_type(body, '$.userId'), '') <> 'VARCHAR' THEN 'no_user'
+              WHEN coalesce(json_type(body, '$.smsData'), '') <> 'ARRAY' THEN 'no_messages' END AS reason
+  FROM sms_uploads),
+e AS (
+  SELECT upload_id, received_at, json_extract_string(body, '$.userId') AS user_id,
+         unnest(json_extract(body, '$.smsData[*]')) AS el,
+         CAST(generate_subscripts(json_extract(body, '$.smsData[*]'), 1) - 1 AS INTEGER) AS pos
+  FROM b WHERE reason IS NULL),
+m AS (
+  SELECT *, json_type(el) = 'OBJECT'
+            AND coalesce(json_type(el, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                         AND TRY_CAST(json_extract(el, '$.timestamp') AS BIGINT) IS NOT NULL, false) AS good
+  FROM e),
+msgs AS (
+  SELECT upload_id, pos, user_id, json_extract_string(el, '$.sender') AS sender,
+         json_extract_string(el, '$.content') AS content,
+         timezone('UTC', epoch_ms(CAST(json_extract(el, '$.timestamp') AS BIGINT))) AS ts
+  FROM m WHERE good)
+"""
+
+_LABELS_OK = """
+labels_ok AS (
+  SELECT cluster, min(l) AS label FROM (
+    SELECT cluster, nullif(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '') AS l FROM cluster_labels)
+  GROUP BY cluster HAVING count(DISTINCT l) = 1 AND cluster BETWEEN 0 AND 9)
+"""
+
+_SCORED_UPLOADS = """
+scored AS (
+  SELECT msgs.*, coalesce(l.label, 'Unknown') AS category, a.amount, a.cluster
+  FROM msgs,
+       LATERAL (SELECT amount,
+                       CAST(least(9, greatest(0, (CAST(amount * 100 AS BIGINT) + 24999) // 50000)) AS INTEGER)
+                         AS cluster
+                FROM (SELECT coalesce(TRY_CAST(replace(regexp_extract(coalesce(msgs.content, ''),
+                        '(?i)(?:rs\\.?|inr)[ \\t\\n\\v\\f\\r]*([0-9]+(?:[.,][0-9]+)?)', 1), ',', '')
+                        AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS amount)) a
+  LEFT JOIN labels_ok l ON l.cluster = a.cluster)
+"""
+
+# Every readable uploaded message.
+UPLOAD_MESSAGES_SQL = "WITH " + _DECODED + """
+SELECT upload_id, pos, user_id, sender, content, ts FROM msgs
+"""
+
+# Rejected bodies and elements with their reasons.
+UPLOAD_REJECTS_SQL = "WITH " + _DECODED + """
+SELECT upload_id, CAST(NULL AS INTEGER) AS pos, reason, received_at FROM b WHERE reason IS NOT NULL
+UNION ALL
+SELECT upload_id, pos, 'bad_message', received_at FROM m WHERE NOT good
+"""
+
+# The ledger of all uploads under the stand-in model.
+UPLOAD_LEDGER_SQL = "WITH " + _DECODED + "," + _LABELS_OK + "," + _SCORED_UPLOADS + """
+SELECT user_id, ts, category, CAST(sum(amount) AS DECIMAL(28,2)) AS amount, count(*) AS n_messages
+FROM scored GROUP BY ALL
+"""
+
+# The ledger of all uploads with the month of each instant.
+UPLOAD_LEDGER_BY_MONTH_SQL = "WITH " + _DECODED + "," + _LABELS_OK + "," + _SCORED_UPLOADS + """
+SELECT user_id, ts, category, CAST(sum(amount) AS DECIMAL(28,2)) AS amount, count(*) AS n_messages,
+       CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month
+FROM scored GROUP BY ALL
+"""
+
+# One scored row per uploaded message.
+SCORED_UPLOADS_SQL = "WITH " + _DECODED + "," + _LABELS_OK + "," + _SCORED_UPLOADS + """
+SELECT upload_id, pos, user_id, ts, amount, cluster, category FROM scored
+"""
+
+# The stored ledger merged with the upload ledger.
+MERGED_LEDGER_SQL = "WITH " + _DECODED + "," + _LABELS_OK + "," + _SCORED_UPLOADS + """,
+delta AS (SELECT user_id, ts, category, sum(amount) AS amount, count(*) AS n FROM scored GROUP BY ALL),
+u AS (SELECT user_id, date AS ts, category, amount, 1 AS old, 0 AS new FROM ledger_docs
+      UNION ALL SELECT user_id, ts, category, CAST(amount AS DOUBLE), 0, n FROM delta)
+SELECT user_id, ts, category, sum(amount) AS amount, CAST(sum(old) AS BIGINT) AS n_existing,
+       CAST(sum(new) AS BIGINT) AS n_new
+FROM u GROUP BY ALL
+"""
