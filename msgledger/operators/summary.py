@@ -28,7 +28,8 @@ from msgledger.functions.times import utc_date, utc_day_number
 
 NULL_CATEGORY_KEY = "null"
 OK, INVALID_TIMEFRAME = "ok", "invalid_timeframe"
-_EMPTY_MAP = F.create_map().cast("map<string,double>")
+def _empty_map():
+    return F.create_map().cast("map<string,double>")
 
 
 def request_windows(requests: DataFrame, at_col: str = "requested_at") -> DataFrame:
@@ -118,7 +119,7 @@ def answer_requests(requests: DataFrame, ledger: DataFrame, ledger_ts_col: str =
         "request_id", "user_id", "period",
         F.when(ok, F.lit(OK)).otherwise(F.lit(INVALID_TIMEFRAME)).alias("status"),
         F.when(ok, F.coalesce("total_sms", F.lit(0))).cast("long").alias("total_sms"),
-        F.when(ok, F.coalesce("category_amounts", _EMPTY_MAP)).alias("category_amounts"),
+        F.when(ok, F.coalesce("category_amounts", _empty_map())).alias("category_amounts"),
     )
 
 
@@ -172,4 +173,4 @@ def user_summary(devices: DataFrame, ledger: DataFrame, as_of: dt.date,
         "user_id", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"))
     return grid.join(per_user, ["user_id", "period"], "left").select(
         "user_id", "period", F.coalesce("total_sms", F.lit(0)).cast("long").alias("total_sms"),
-        F.coalesce("category_amounts", _EMPTY_MAP).alias("category_amounts"))
+        F.coalesce("category_amounts", _empty_map()).alias("category_amounts"))
