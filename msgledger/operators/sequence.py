@@ -13,9 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgledger.workspace import new_run_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def _tag_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows in the total ``order`` with their partition and position, written and read back."""
+    mid = F.monotonically_increasing_id()
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.shiftright(mid, _LOCAL_BITS).alias("_part"),
+        (mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
+    )
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'ordered')}/rows"
+    tagged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                          out_col: str = "seq") -> DataFrame:
     """Add ``out_col``: 1, 2, ... within each group in the order of ``order_cols``.
@@ -23,14 +39,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     ``order_cols`` must make the order total (end with a unique column) so that a recomputed
     partition numbers its rows the same way after an executor loss.
     """
-    keys = [F.col(c) for c in group_cols]
-    ordered = df.orderBy(*keys, *order_cols)
-    mid = F.monotonically_increasing_id()
-    tagged = ordered.select(
-        "*",
-        F.shiftright(mid, _LOCAL_BITS).alias("_part"),
-        (mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
-    )
+    tagged = _tag_in_order(df, [F.col(c) for c in group_cols] + list(order_cols))
     pieces = tagged.groupBy(*group_cols, "_part").agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
@@ -49,12 +58,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
 
 def global_rank(df: DataFrame, order_cols: list[Column], out_col: str = "rank") -> DataFrame:
     """Add ``out_col``: the 0-based position of each row in the total order ``order_cols``."""
-    mid = F.monotonically_increasing_id()
-    tagged = df.orderBy(*order_cols).select(
-        "*",
-        F.shiftright(mid, _LOCAL_BITS).alias("_part"),
-        (mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
-    )
+    tagged = _tag_in_order(df, list(order_cols))
     # One row per partition: a proven small table, broadcast to every task.
     pieces = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
