@@ -43,6 +43,12 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: COMPLETED, or FAILED with the body's reason, with message and reject counts."""
+    bodies, elements = _decoded(spark, data_dir)
+    return up.upload_status(bodies, elements)
+
+
 def stand_in_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     """Scores messages with the amount-centre stand-in and the validated label table."""
     lookup = label_lookup(spark, data_dir)
@@ -204,3 +210,15 @@ SELECT user_id, ts, category, sum(amount) AS amount, CAST(sum(old) AS BIGINT) AS
        CAST(sum(new) AS BIGINT) AS n_new
 FROM u GROUP BY ALL
 """
+
+# Per-upload status with message and reject counts.
+UPLOAD_STATUS_SQL = "WITH " + _DECODED + """
+SELECT b.upload_id, b.received_at,
+       CASE WHEN b.reason IS NULL OR b.reason = 'no_messages' THEN json_extract_string(b.body, '$.userId') END
+         AS user_id,
+       CASE WHEN b.reason IS NULL THEN 'COMPLETED' ELSE 'FAILED' END AS status, b.reason AS error,
+       CAST(coalesce(sum(CASE WHEN m.good THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_messages,
+       CAST(coalesce(sum(CASE WHEN NOT m.good THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_rejected
+FROM b LEFT JOIN m USING (upload_id)
+GROUP BY b.upload_id, b.received_at, b.body, b.reason
+"""

@@ -41,7 +41,9 @@ def decode_bodies(uploads: DataFrame, body_col: str = "body") -> DataFrame:
     return parsed.select(
         "upload_id",
         "received_at",
-        F.try_variant_get("_doc", "$.userId", "string").alias("user_id"),
+        # The user of a body whose userId is not a string is unknown.
+        F.when(_type_of(F.col("_doc"), "$.userId") == "STRING",
+               F.try_variant_get("_doc", "$.userId", "string")).alias("user_id"),
         reason.alias("reason"),
         F.try_variant_get("_doc", "$.smsData", "array<variant>").alias("elements"),
     )

@@ -56,6 +56,7 @@ CASES = [
     (ledger_jobs.ledger_upsert, upload_jobs.MERGED_LEDGER_SQL),
     (upload_jobs.upload_unnest, upload_jobs.UPLOAD_MESSAGES_SQL),
     (upload_jobs.upload_rejects, upload_jobs.UPLOAD_REJECTS_SQL),
+    (upload_jobs.upload_status, upload_jobs.UPLOAD_STATUS_SQL),
     (upload_jobs.ingest_uploads, upload_jobs.UPLOAD_LEDGER_SQL),
     (stream_jobs.stream_upload_ledger, upload_jobs.UPLOAD_LEDGER_SQL),
     (stream_jobs.ledger_compaction, upload_jobs.UPLOAD_LEDGER_BY_MONTH_SQL),
