@@ -62,22 +62,35 @@ def daily_totals(ledger: DataFrame, ts_col: str = "date") -> DataFrame:
     )
 
 
+def running_totals(daily: DataFrame) -> DataFrame:
+    """Per (user_id, category key, day): row count and amount of all days up to that one.
+
+    Depends on the ledger only, so a stream of requests computes it once and reuses it.
+    """
+    upto = Window.partitionBy("user_id", "_cat").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select("user_id", "_cat", "_day",
+                        F.sum("_n").over(upto).alias("_cn"), F.sum("_amt").over(upto).alias("_ca"))
+
+
 def window_totals(daily: DataFrame, windows: DataFrame) -> DataFrame:
     """Totals of each distinct (user_id, _start, _end) window, days as numbers, end excluded.
 
     Returns user_id, _start, _end, total_sms and category_amounts for windows with rows.
     """
+    return window_totals_from_running(running_totals(daily), windows)
+
+
+def window_totals_from_running(running_rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """``window_totals`` from precomputed ``running_totals``."""
     wins = windows.select("user_id", "_start", "_end").distinct()
-    upto = Window.partitionBy("user_id", "_cat").orderBy("_day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = daily.select(
-        "user_id", "_cat", "_day", F.lit(1).alias("_kind"),
-        F.sum("_n").over(upto).alias("_cn"), F.sum("_amt").over(upto).alias("_ca"),
+    running = running_rows.select(
+        "user_id", "_cat", "_day", F.lit(1).alias("_kind"), "_cn", "_ca",
         F.lit(None).cast("int").alias("_start"), F.lit(None).cast("int").alias("_end"),
         F.lit(None).cast("int").alias("_side"))
     # Probe each (window, category of its user) at both ends; a probe sorts before the ledger
     # day it names, so it sees the running total of the days strictly before that day.
-    cats = daily.select("user_id", "_cat").distinct()
+    cats = running_rows.select("user_id", "_cat").distinct()
     ends = F.explode(F.array(
         F.struct(F.col("_start").alias("_day"), F.lit(0).alias("_side")),
         F.struct(F.col("_end").alias("_day"), F.lit(1).alias("_side"))))
@@ -106,13 +119,19 @@ def window_totals(daily: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, ledger: DataFrame, ledger_ts_col: str = "date") -> DataFrame:
-    """Every request answered: request_id, user_id, period, status, total_sms, category_amounts."""
+def answer_requests(requests: DataFrame, ledger: DataFrame | None, ledger_ts_col: str = "date",
+                    running: DataFrame | None = None) -> DataFrame:
+    """Every request answered: request_id, user_id, period, status, total_sms, category_amounts.
+
+    ``running`` may carry the ledger's precomputed ``running_totals`` instead of the ledger.
+    """
     reqs = request_windows(requests).select(
         "request_id", "user_id", "period",
         F.unix_date("start_date").alias("_start"), F.unix_date("end_date").alias("_end"))
     valid = reqs.filter(F.col("period").isNotNull())
-    totals = window_totals(daily_totals(ledger, ledger_ts_col), valid)
+    if running is None:
+        running = running_totals(daily_totals(ledger, ledger_ts_col))
+    totals = window_totals_from_running(running, valid)
     answered = reqs.join(totals, ["user_id", "_start", "_end"], "left")
     ok = F.col("period").isNotNull()
     return answered.select(

@@ -13,7 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgledger.functions.amount import extract_amount
 from msgledger.operators import model as mdl
+from msgledger.operators.labels import attach_category
 from msgledger.operators.ledger import KEY, LEDGER_AMOUNT_TYPE, merge_deltas, write_parquet
 from msgledger.operators.scoring import score_fixed_centres
 from msgledger.plans.inbox_jobs import label_lookup
@@ -101,9 +103,7 @@ def model_scorer(spark: SparkSession, data_dir: str, model_dir: str,
     lookup = label_lookup(spark, data_dir)
 
     def score(messages: DataFrame) -> DataFrame:
-        from msgledger.functions.amount import extract_amount
-        from msgledger.operators.labels import attach_category
-        assigned = mdl.assign(model, messages.select("*"))
+        assigned = mdl.assign(model, messages)
         return attach_category(assigned.withColumn("amount", extract_amount("content")), lookup)
 
     return score

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +33,21 @@ def ledger_batch_writer(scorer: Scorer, out_dir: str) -> Callable[[DataFrame, in
     """The per-micro-batch step: quarantine, status and the batch's ledger delta."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bodies = up.decode_bodies(batch)
-        elements = up.decode_elements(bodies)
-        # Each output of this batch id is overwritten on retry, never appended to.
-        write_parquet(up.upload_rejects(bodies, elements), _batch_path(f"{out_dir}/rejects", batch_id), mode="overwrite")
-        write_parquet(up.upload_status(bodies, elements), _batch_path(f"{out_dir}/status", batch_id), mode="overwrite")
-        scored = scorer(up.upload_messages(elements))
-        delta = scored.groupBy("user_id", "ts", "category").agg(
-            F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("n_messages"))
-        write_parquet(delta, _batch_path(f"{out_dir}/deltas", batch_id), mode="overwrite")
+        # The batch's bodies are parsed once for its three outputs.
+        bodies = up.decode_bodies(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            elements = up.decode_elements(bodies)
+            # Each output of this batch id is overwritten on retry, never appended to.
+            write_parquet(up.upload_rejects(bodies, elements), _batch_path(f"{out_dir}/rejects", batch_id),
+                          mode="overwrite")
+            write_parquet(up.upload_status(bodies, elements), _batch_path(f"{out_dir}/status", batch_id),
+                          mode="overwrite")
+            scored = scorer(up.upload_messages(elements))
+            delta = scored.groupBy("user_id", "ts", "category").agg(
+                F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("n_messages"))
+            write_parquet(delta, _batch_path(f"{out_dir}/deltas", batch_id), mode="overwrite")
+        finally:
+            bodies.unpersist()
 
     return write_batch
 
@@ -49,12 +56,16 @@ def scored_batch_writer(scorer: Scorer, out_dir: str) -> Callable[[DataFrame, in
     """The per-micro-batch step of scoring: quarantine and one scored row per message."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bodies = up.decode_bodies(batch)
-        elements = up.decode_elements(bodies)
-        write_parquet(up.upload_rejects(bodies, elements), _batch_path(f"{out_dir}/rejects", batch_id), mode="overwrite")
-        scored = scorer(up.upload_messages(elements)).select(
-            "upload_id", "pos", "user_id", "ts", "amount", "cluster", "category")
-        write_parquet(scored, _batch_path(f"{out_dir}/scored", batch_id), mode="overwrite")
+        bodies = up.decode_bodies(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            elements = up.decode_elements(bodies)
+            write_parquet(up.upload_rejects(bodies, elements), _batch_path(f"{out_dir}/rejects", batch_id),
+                          mode="overwrite")
+            scored = scorer(up.upload_messages(elements)).select(
+                "upload_id", "pos", "user_id", "ts", "amount", "cluster", "category")
+            write_parquet(scored, _batch_path(f"{out_dir}/scored", batch_id), mode="overwrite")
+        finally:
+            bodies.unpersist()
 
     return write_batch
 
