@@ -17,6 +17,9 @@ from msgledger.operators.sequence import global_rank
 
 MIN_DOC_FREQ = 2
 MAX_TERMS = 1 << 18
+# Weight of log1p(amount) in the balanced layout: about 2.5 units for a lakh of rupees, comparable
+# with the unit-length word vector and the one-hot sender.
+BALANCED_AMOUNT_SCALE = 0.25
 
 
 def with_terms(df: DataFrame, content_col: str = "content", out_col: str = "terms") -> DataFrame:
@@ -112,7 +115,7 @@ def feature_rows(messages: DataFrame, ranks: DataFrame, vocabulary: DataFrame,
 
 
 def balanced_feature_rows(messages: DataFrame, ranks: DataFrame, vocabulary: DataFrame,
-                          id_col: str = "sms_id", amount_scale: float = 1.0) -> DataFrame:
+                          id_col: str = "sms_id", amount_scale: float = BALANCED_AMOUNT_SCALE) -> DataFrame:
     """The opt-in layout: unit-length word vector, log1p(amount) x scale, one-hot sender.
 
     Each part contributes at most a few units to a distance, so neither the raw amount nor the

@@ -25,10 +25,14 @@ def stand_in_cluster(amount: Column, k: int = 10, spacing_cents: int = CENTRE_SP
 
 
 def score_fixed_centres(messages: DataFrame, lookup: DataFrame, content_col: str = "content",
-                        k: int = 10, only_transactions: bool = False) -> DataFrame:
-    """Add amount, stand-in cluster and category; optionally keep transaction messages only."""
+                        k: int = 10, only_transactions: bool = False, corrected: bool = False) -> DataFrame:
+    """Add amount, stand-in cluster and category.
+
+    ``only_transactions`` keeps transaction messages only; ``corrected`` reads amounts with the
+    corrected pattern.
+    """
     if only_transactions:
         messages = messages.filter(is_transaction(content_col))
-    scored = messages.withColumn("amount", extract_amount(content_col)).withColumn(
+    scored = messages.withColumn("amount", extract_amount(content_col, corrected)).withColumn(
         "cluster", stand_in_cluster(F.col("amount"), k))
     return attach_category(scored, lookup)

@@ -99,3 +99,21 @@ def test_distance_column_is_euclidean(spark, sf_small):
     centres = np.array(model.stages[-1].clusterCenters())
     for r in out:
         assert abs(r.d - np.linalg.norm(r[mdl.FEATURES].toArray() - centres[r.cluster])) < 1e-6 * max(1.0, r.d)
+
+
+def test_opt_in_layouts_train_and_score(spark, sf_small):
+    rows = _train_rows(spark, sf_small)
+    for scaling, tokens in ((mdl.BALANCED, mdl.WORDS), (mdl.UNSCALED, mdl.SEPARATORS)):
+        model = mdl.train(rows, scaling=scaling, tokens=tokens)
+        out = mdl.assign(model, rows, keep_features=True).collect()
+        assert {r.cluster for r in out} <= set(range(10))
+        if scaling == mdl.BALANCED:
+            # The word part of every vector has unit length or is empty.
+            n_senders = model.stages[3].labels
+            assert model.stages[4].categorySizes == [len(n_senders) + 1]
+            for r in out[:200]:
+                v = r[mdl.FEATURES].toArray()
+                words = v[len(n_senders) + 1:-1]
+                norm = float(np.sqrt((words * words).sum()))
+                assert norm == 0.0 or abs(norm - 1.0) < 1e-9
+                assert abs(v[:len(n_senders) + 1].sum() - 1.0) < 1e-12
