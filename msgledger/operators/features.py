@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.text import filled, without_stop_words, word_tokens
 from msgledger.operators.sequence import global_rank
+from msgledger.workspace import new_run_dir
 
 MIN_DOC_FREQ = 2
 MAX_TERMS = 1 << 18
@@ -44,10 +45,19 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", min_doc_freq: int
         F.count(F.lit(1)).alias("doc_freq"), F.sum("_c").cast("long").alias("total_count"))
     eligible = stats.filter(F.col("doc_freq") >= min_doc_freq)
     ranked = global_rank(eligible, [F.col("total_count").desc(), F.col("term").asc()], "index")
-    return ranked.filter(F.col("index") < max_terms).select(
+    vocab = ranked.filter(F.col("index") < max_terms).select(
         "term", "doc_freq", "total_count",
         F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
         F.col("index").cast("int").alias("index"))
+    return _written(vocab, "vocabulary")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A fitted table written once to the shared folder, so every later use reads the fit."""
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def term_counts(docs: DataFrame, vocabulary: DataFrame, id_col: str = "sms_id",
@@ -82,8 +92,9 @@ def sender_ranks(rows: DataFrame, sender_col: str = "sender") -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("sender").isNull(), F.col("n_rows"))), F.lit(0)).cast("long").alias("n_rows"),
         F.count("sender").alias("sender_index"),
     ).select(F.lit(None).cast("string").alias("sender"), "n_rows", "sender_index")
-    return ranked.select("sender", "n_rows", "sender_index").unionByName(extra).select(
+    ranks = ranked.select("sender", "n_rows", "sender_index").unionByName(extra).select(
         "sender", "n_rows", F.col("sender_index").cast("int").alias("sender_index"))
+    return _written(ranks, "sender_ranks")
 
 
 def sender_index_of(messages: DataFrame, ranks: DataFrame, sender_col: str = "sender") -> DataFrame:
