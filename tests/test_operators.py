@@ -1,4 +1,7 @@
-"""Operators on small hand-built tables with odd rows: labels, ledger, sync, numbering, summaries."""
+"""Operators on small hand-built tables with odd rows: labels, ledger, sync, numbering, summaries.
+
+Every user, device, label and amount here is made up for the tests.
+"""
 
 from __future__ import annotations
 
