@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.periods import (PERIODS, normalize_period, period_end, period_start,
                                          utc_midnight, window_dates)
-from msgledger.functions.times import utc_date, utc_day_number
+from msgledger.functions.times import utc_date, utc_day_number, utc_month
 
 NULL_CATEGORY_KEY = "null"
 OK, INVALID_TIMEFRAME = "ok", "invalid_timeframe"
@@ -193,3 +193,14 @@ def user_summary(devices: DataFrame, ledger: DataFrame, as_of: dt.date,
     return grid.join(per_user, ["user_id", "period"], "left").select(
         "user_id", "period", F.coalesce("total_sms", F.lit(0)).cast("long").alias("total_sms"),
         F.coalesce("category_amounts", _empty_map()).alias("category_amounts"))
+
+
+def monthly_totals(ledger: DataFrame, ts_col: str = "date") -> DataFrame:
+    """Per (user_id, UTC month, category): total of non-null amounts and ledger row count.
+
+    Rows without a user or an instant are left out; a null category is its own group.
+    """
+    return (ledger.filter(F.col("user_id").isNotNull() & F.col(ts_col).isNotNull())
+            .groupBy("user_id", utc_month(ts_col).alias("month"), "category")
+            .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
+                 F.count(F.lit(1)).alias("n_rows")))

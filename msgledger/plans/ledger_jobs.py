@@ -28,6 +28,11 @@ def ledger_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.dedupe(_ledger(spark, data_dir))
 
 
+def ledger_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stored ledger totals and row counts per UTC month and category."""
+    return summ.monthly_totals(_ledger(spark, data_dir))
+
+
 def _merged_ledger_path(spark: SparkSession, data_dir: str) -> str:
     """Ingest all uploads, merge the delta into the stored ledger, write it as a new version."""
     out = new_run_dir(spark, "ledger_upsert")
@@ -208,3 +213,11 @@ SELECT request_id,
                                                  'categoryAmounts', to_json(category_amounts))) AS VARCHAR) AS summary
 FROM a WHERE status = 'ok'
 """
+
+# Monthly totals per user and category.
+MONTHLY_TOTALS_SQL = """
+SELECT user_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS month, category,
+       coalesce(sum(amount), 0.0) AS total_amount, count(*) AS n_rows
+FROM ledger_docs WHERE user_id IS NOT NULL AND date IS NOT NULL
+GROUP BY ALL
+"""

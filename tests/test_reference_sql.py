@@ -49,6 +49,7 @@ CASES = [
     (ledger_jobs.period_filter, ledger_jobs.PERIOD_FILTER_SQL),
     (ledger_jobs.category_totals, ledger_jobs.CATEGORY_TOTALS_SQL),
     (ledger_jobs.ledger_dedupe, ledger_jobs.LEDGER_DEDUPE_SQL),
+    (ledger_jobs.ledger_monthly_totals, ledger_jobs.MONTHLY_TOTALS_SQL),
     (ledger_jobs.answer_summary_requests, ledger_jobs.ANSWERS_SQL),
     (ledger_jobs.answer_requests_after_ingest, ledger_jobs.ANSWERS_AFTER_INGEST_SQL),
     (ledger_jobs.user_summary, ledger_jobs.USER_SUMMARY_SQL),
