@@ -2,14 +2,15 @@
 
 Fits are plain aggregations: a term's document frequency and total count, a sender's row count.
 They aggregate partially on every task, so a term in every message or a sender holding a large
-share of rows costs one row per task in the shuffle. Ranks use the distributed ``global_rank``.
+share of rows costs one row per task in the shuffle. Sender ranks use the distributed
+``global_rank``; the vocabulary is capped, so it is ranked after a top-k.
 Features are reported as (id, feature, value) rows keyed by name, never by vector position,
 because a name is stable across fits and partitionings while a position is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.text import filled, without_stop_words, word_tokens
@@ -44,8 +45,13 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", min_doc_freq: int
     stats = per_doc.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("_c").cast("long").alias("total_count"))
     eligible = stats.filter(F.col("doc_freq") >= min_doc_freq)
-    ranked = global_rank(eligible, [F.col("total_count").desc(), F.col("term").asc()], "index")
-    vocab = ranked.filter(F.col("index") < max_terms).select(
+    order = [F.col("total_count").desc(), F.col("term").asc()]
+    # The cap is part of the vocabulary's definition, so a top-k keeps at most max_terms rows
+    # (each task keeps its own top rows before one merge), and ranking those few rows needs no
+    # distributed sort.
+    top = eligible.orderBy(*order).limit(max_terms)
+    ranked = top.withColumn("index", F.row_number().over(Window.orderBy(*order)) - 1)
+    vocab = ranked.select(
         "term", "doc_freq", "total_count",
         F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
         F.col("index").cast("int").alias("index"))

@@ -151,3 +151,16 @@ def test_user_summary_gives_empty_rows(spark):
            for r in summ.user_summary(devices, ledger, dt.date(2025, 1, 20)).collect()}
     assert got[("u1", "week")] == (1, {"fuel": 3.0}) and got[("u9", "year")] == (0, {})
     assert len(got) == 6
+
+
+def test_vocabulary_cap_keeps_most_frequent_then_term_order(spark):
+    from msgledger.operators.features import fit_vocabulary
+    docs = spark.createDataFrame(
+        [(["a", "a", "b", "q", "q", "q"],), (["a", "b", "c", "d"],), (["a", "c", "d", "q"],), (["z"],)],
+        "terms array<string>")
+    full = {r.term: (r.doc_freq, r.total_count, round(r.idf, 6), r["index"]) for r in fit_vocabulary(docs).collect()}
+    # z is in one document only; q, a lead by total count; b, c, d tie on count and go by term.
+    assert sorted(full, key=lambda t: full[t][3]) == ["a", "q", "b", "c", "d"]
+    assert full["a"] == (3, 4, round(__import__("math").log(5 / 4), 6), 0)
+    capped = {r.term: r["index"] for r in fit_vocabulary(docs, max_terms=3).collect()}
+    assert capped == {"a": 0, "q": 1, "b": 2}
