@@ -164,3 +164,12 @@ def test_vocabulary_cap_keeps_most_frequent_then_term_order(spark):
     assert full["a"] == (3, 4, round(__import__("math").log(5 / 4), 6), 0)
     capped = {r.term: r["index"] for r in fit_vocabulary(docs, max_terms=3).collect()}
     assert capped == {"a": 0, "q": 1, "b": 2}
+
+
+def test_rejected_label_rows_name_their_reason(spark):
+    rows = [(0, "groceries"), (0, "  "), (3, "card bill"), (3, "Card Bill"), (8, None), (11, "transfer")]
+    labels = spark.createDataFrame(rows, "cluster int, label string")
+    rejected = sorted((r.cluster, r.label, r.reason)
+                      for r in lab.rejected_label_rows(labels, lab.validate_labels(labels)).collect())
+    assert rejected == [(0, "  ", "blank"), (3, "Card Bill", "conflict"), (3, "card bill", "conflict"),
+                        (8, None, "blank"), (11, "transfer", "out_of_range")]
