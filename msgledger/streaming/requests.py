@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from msgledger.operators import summary as summ
 from msgledger.operators.ledger import write_parquet
