@@ -92,19 +92,23 @@ def plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     """
     full, waiting = _shortest_pack_first(histogram, capacity)
     while waiting.by_used:
-        giver = waiting.take(min)
-        if waiting.by_used:
-            taker = waiting.take(max)
-        elif giver.count > 1:
-            giver, taker = giver.split(giver.count // 2)
+        taker = waiting.take(max)
+        gap = capacity - taker.used
+        # One sequence in so many can fill up the others of its own pattern, however many there are.
+        own = taker.count // (taker.used // gap + 1)
+        if waiting.by_used and waiting.by_used[min(waiting.by_used)][-1].count >= own:
+            giver = waiting.take(min)
+        elif taker.count > 1:
+            giver, taker = taker.split(max(1, own))
         else:
-            return [*full, giver]
-        count = min(giver.count, taker.count)
-        giver, more = giver.split(count)
-        waiting.add(more)
-        taker, more = taker.split(count)
-        waiting.add(more)
-        _move(giver, taker, capacity - taker.used)
+            return [*full, taker]
+        while taker and giver.slots:
+            count = min(giver.count, taker.count)
+            giver, more = giver.split(count)
+            waiting.add(more)
+            filled, taker = taker.split(count)
+            _move(giver, filled, gap)
+            full.append(filled) if filled.used == capacity else waiting.add(filled)
         waiting.add(giver)
-        full.append(taker) if taker.used == capacity else waiting.add(taker)
+        waiting.add(taker)
     return full
