@@ -159,11 +159,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     certain = F.filter("spans", lambda s: s["kind"] != "number")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(docs).select("doc_id", *counts, F.sha2(_listed(certain).cast("binary"), 256)
                                            .alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

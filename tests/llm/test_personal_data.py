@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from msgledger.llm.personal_data import find_personal_data, mask_personal_data
+from msgledger.llm.personal_data import documents_with_personal_data, find_personal_data, mask_personal_data
 
 TEXTS = ["é😀 write a.b@c-d.org_x@y.z.w, or a@b@c.d", "10.0.0.255 1.2.3.256 1.2.3.4.5.6.7.8 0001.2.3.4",
          "4111 1111 1111 1111 and 4111-1111-1111-1112, 41111111111111110 1 2 3", "+1 (555) 010-9999. +12 +123456789012345678",
@@ -37,3 +37,9 @@ def test_certain_spans_match_plain_search(spark):
 def test_masking_leaves_other_text(spark):
     docs = spark.createDataFrame([("é a@b.cd, +1 555 010 9999!", 1), ("clean  text\n", 2), (None, 3)], "text string, spans int")
     assert [r.text for r in mask_personal_data(docs).collect()] == ["é <email>, <phone>!", "clean  text\n", None]
+
+
+def test_counts_follow_spans(spark, sf_small):
+    for row in documents_with_personal_data(spark, sf_small).collect():
+        kinds = [span.split(":")[0] for span in row.spans.split(",")]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
