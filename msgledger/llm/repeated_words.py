@@ -15,21 +15,11 @@ from pyspark.sql import functions as F
 
 from msgledger.llm.arrow_rows import small_slices
 from msgledger.llm.storage import write_once
-from msgledger.llm.text_hashes import NOT_SPACE, Words, find_words, text_bytes, window_hashes
+from msgledger.llm.text_hashes import NOT_SPACE, Words, find_words, sliding, text_bytes, window_hashes
 
 WINDOW_WORDS = 20
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over each ``width`` neighbours."""
-    reach = 1
-    while reach * 2 <= width:
-        values = pick(values[:-reach], values[reach:])
-        reach *= 2
-    rest = width - reach
-    return pick(values[:-rest], values[rest:]) if rest else values
-
-
 def _words(texts: pa.Array) -> Words:
     return find_words(*text_bytes(texts), NOT_SPACE)
 
@@ -41,7 +31,7 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     if not len(whole):
         return np.empty(0, np.uint64), np.empty(0, np.uint64), whole
     halves, _ = window_hashes(words, half)
-    return halves, _sliding(halves, size - half + 1, np.minimum), whole
+    return halves, sliding(halves, size - half + 1, np.minimum), whole
 
 
 def _half_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -53,7 +43,7 @@ def _half_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             continue
         # A half window is an anchor if it is the smallest of any whole window around it.
         margin = np.zeros(size - size // 2, np.uint64)
-        around = _sliding(np.concatenate([margin, np.where(whole, smallest, 0), margin]),
+        around = sliding(np.concatenate([margin, np.where(whole, smallest, 0), margin]),
                           size - size // 2 + 1, np.maximum)
         at = np.flatnonzero(around == halves)
         text = np.searchsorted(words.first, at, side="right") - 1

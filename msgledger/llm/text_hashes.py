@@ -112,3 +112,13 @@ def in_one_text(first: np.ndarray, n: int, size: int) -> np.ndarray:
     """For each of the windows of ``size`` units, whether one text holds it."""
     ends = np.repeat(first[1:], np.diff(first))
     return ends[:n - size + 1] >= np.arange(size, n + 1)
+
+
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``width`` neighbours."""
+    reach = 1
+    while reach * 2 <= width:
+        values = pick(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return pick(values[:-rest], values[rest:]) if rest else values
