@@ -25,7 +25,7 @@ def money_line(amount: Column, prefix: str = DEFAULT_LINE_PREFIX) -> Column:
 def summary_document(total_sms: Column, last_updated: Column, period: Column,
                      category_amounts: Column) -> Column:
     """The summary JSON object: totalSMS, lastUpdated and the nested aggregate."""
-    total = total_sms.cast("int")
+    total = total_sms.cast("bigint")
     return F.to_json(
         F.struct(
             total.alias("totalSMS"),

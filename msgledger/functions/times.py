@@ -6,12 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
+# The latest instant that 64-bit microseconds can hold.
+_MAX_EPOCH_MS = 9_223_372_036_854_775
 _STRICT_TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def from_epoch_ms(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp, kept to the millisecond."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
+    """Epoch milliseconds as a timestamp, kept to the millisecond; null beyond a timestamp's range."""
+    value = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(F.when(value.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), value))
 
 
 def parse_text_time(text: Column | str) -> Column:

@@ -182,12 +182,12 @@ def category_totals(ledger: DataFrame, as_of: dt.date, periods: tuple[str, ...]
 def user_summary(devices: DataFrame, ledger: DataFrame, as_of: dt.date,
                  periods: tuple[str, ...] = PERIODS, ts_col: str = "date") -> DataFrame:
     """Every device and period: total_sms and category_amounts; devices without rows get 0 and {}."""
-    totals = category_totals(ledger, as_of, periods, ts_col)
+    # A null category and one spelled like its key are one entry of the map.
+    named = ledger.withColumn("category", F.coalesce("category", F.lit(NULL_CATEGORY_KEY)))
+    totals = category_totals(named, as_of, periods, ts_col)
     per_user = totals.groupBy("user_id", "period").agg(
         F.sum("n_rows").cast("long").alias("total_sms"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-            F.coalesce(F.col("category"), F.lit(NULL_CATEGORY_KEY)), F.col("total_amount"))))
-        ).alias("category_amounts"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "total_amount")))).alias("category_amounts"))
     grid = devices.select("user_id").distinct().select(
         "user_id", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"))
     return grid.join(per_user, ["user_id", "period"], "left").select(

@@ -2,9 +2,9 @@
 
 A body is valid when it is one JSON object whose ``userId`` is a string and whose ``smsData`` is
 an array. Each element of ``smsData`` that is an object with an integer ``timestamp`` is one
-message. ``try_parse_json`` keeps the JSON types, so an integer is told apart from a string of
-digits or a decimal without leaving the JVM. Nothing is dropped silently: every invalid body and
-every unreadable element gets a reason.
+message. Variants keep the JSON types, so an integer is told apart from a string of digits or a
+decimal without leaving the JVM. Nothing is dropped silently: every invalid body and every
+unreadable element gets a reason.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ INVALID_JSON, NO_USER, NO_MESSAGES, BAD_MESSAGE = "invalid_json", "no_user", "no
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+_BODY = "struct<userId:variant,smsData:array<variant>,end:string>"
+# Standard JSON only, and strings of any length.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": "2147483647"}
+
 MESSAGE_COLUMNS = ["upload_id", "pos", "user_id", "sender", "content", "ts"]
 
 
@@ -26,26 +30,31 @@ def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def _one_object(body: Column) -> Column:
+    """The fields of a body that is exactly one JSON object; null for anything else.
+
+    A JSON reader stops at the end of the first value. The body is therefore read as the first of two
+    array elements, and the second, which holds the body's own digest, shows that nothing else follows.
+    """
+    end = F.sha2(body, 256)
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), end, F.lit('"}]')), f"array<{_BODY}>",
+                       _JSON_OPTIONS)
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1)).getField("end") == end), F.get(both, F.lit(0)))
+
+
 def decode_bodies(uploads: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per upload: upload_id, received_at, user_id, reason (null when valid), elements."""
-    doc = F.try_parse_json(F.col(body_col))
-    parsed = uploads.select("upload_id", "received_at", doc.alias("_doc"))
-    reason = (
-        F.when(F.col("_doc").isNull() | ~F.schema_of_variant("_doc").startswith("OBJECT"),
-               F.lit(INVALID_JSON))
-        .when(F.coalesce(_type_of(F.col("_doc"), "$.userId") != "STRING", F.lit(True)),
-              F.lit(NO_USER))
-        .when(F.coalesce(~_type_of(F.col("_doc"), "$.smsData").startswith("ARRAY"), F.lit(True)),
-              F.lit(NO_MESSAGES))
-    )
+    parsed = uploads.select("upload_id", "received_at", _one_object(F.col(body_col)).alias("_doc"))
+    has_user = F.coalesce(F.schema_of_variant("_doc.userId") == "STRING", F.lit(False))
     return parsed.select(
         "upload_id",
         "received_at",
         # The user of a body whose userId is not a string is unknown.
-        F.when(_type_of(F.col("_doc"), "$.userId") == "STRING",
-               F.try_variant_get("_doc", "$.userId", "string")).alias("user_id"),
-        reason.alias("reason"),
-        F.try_variant_get("_doc", "$.smsData", "array<variant>").alias("elements"),
+        F.when(has_user, F.try_variant_get("_doc.userId", "$", "string")).alias("user_id"),
+        F.when(F.col("_doc").isNull(), F.lit(INVALID_JSON))
+        .when(~has_user, F.lit(NO_USER))
+        .when(F.col("_doc.smsData").isNull(), F.lit(NO_MESSAGES)).alias("reason"),
+        F.col("_doc.smsData").alias("elements"),
     )
 
 

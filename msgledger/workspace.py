@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

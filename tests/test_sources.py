@@ -51,6 +51,24 @@ def test_unnest_and_rejects_account_for_every_element(spark):
     assert status[3] == ("COMPLETED", None, 1)
 
 
+def test_one_bad_upload_leaves_the_others(spark):
+    # Made-up bodies: text after the object, two objects, a repeated key, a time out of range, a long string.
+    long = "x" * 21_000_000
+    bodies = ['{"userId": "a", "smsData": []} junk', '{"userId": "a", "smsData": []},{"userId": "b", "smsData": []}',
+              '{"userId": "a", "userId": "b", "smsData": [{"timestamp": 1}]}',
+              '{"userId": "a", "smsData": [{"timestamp": 99999999999999999}, {"timestamp": 1000}]}',
+              '{"userId": "a", "smsData": [{"timestamp": 5, "content": "' + long + '"}]}', "{'userId': 'a', 'smsData': []}"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "upload_id long, body string").withColumn(
+        "received_at", F.lit(dt.datetime(2024, 1, 1)))
+    decoded = up.decode_bodies(df)
+    assert {r.upload_id: r.reason for r in decoded.select("upload_id", "reason").collect()} == {
+        0: "invalid_json", 1: "invalid_json", 2: None, 3: None, 4: None, 5: "invalid_json"}
+    messages = up.upload_messages(up.decode_elements(decoded)).select(
+        "upload_id", "pos", "user_id", F.unix_millis("ts"), F.length("content")).collect()
+    assert sorted(map(tuple, messages)) == [(2, 0, "b", 1, None), (3, 0, "a", None, None), (3, 1, "a", 1000, None),
+                                            (4, 0, "a", 5, len(long))]
+
+
 def _tricky_rows():
     # Made-up corpus rows holding every character class the dialect must keep.
     return [("2024-01-01 10:00:00", " AX-BANK ", 'Paid Rs 5, "thanks"\nline two\r\n\tend  '),

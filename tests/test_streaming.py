@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
 from msgledger.operators import summary as summ
+from msgledger.plans import stream_jobs
 from msgledger.plans.upload_jobs import ingest, stand_in_scorer
-from msgledger.sources.tables import read_table
+from msgledger.sources.tables import read_table, stream_source
 from msgledger.streaming import requests as rq
 from msgledger.streaming import uploads as us
 
@@ -80,3 +82,13 @@ def test_request_stream_equals_batch_after_restart(spark, sf_small, scratch):
     rq.answer_batch_writer(ledger, f"{base}/out")(requests, 99)
     got = rq.answers_so_far(spark, f"{base}/out")
     assert rows_of(got) == rows_of(summ.answer_requests(requests, ledger))
+
+
+def test_streams_read_tables_of_many_files(spark, sf_small, scratch):
+    folder = f"{scratch}/parts-{uuid.uuid4().hex}"
+    for name in ("sms_uploads", "summary_requests", "ledger_docs", "cluster_labels"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (stream_jobs.stream_score_uploads, stream_jobs.stream_summary_requests, stream_jobs.stream_upload_ledger):
+        assert job(spark, folder).count() == job(spark, sf_small).count() > 0
+    with pytest.raises(FileNotFoundError):
+        stream_source(spark, folder, "phone_inbox")
