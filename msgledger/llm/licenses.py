@@ -33,7 +33,7 @@ PHRASES = [
     ("reserved", "all rights reserved"),
 ]
 
-#: Label, the words that name the license and must all be there, and a sentence of its usual notice.
+#: Label, the words that name the license and must all be there, and a sentence of its usual notice, of 64 words at most.
 NOTICES = [
     ("apache-2.0", "apache license", "licensed under the apache license version 2 0"),
     ("apache-2.0", "apache license", "you may not use this file except in compliance with the apache license"),
@@ -98,8 +98,9 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(whole)
         text = np.searchsorted(words.first, at, side="right") - 1
         yield pa.RecordBatch.from_arrays(
-            [part["_row"].take(pa.array(text)), pa.array(at - words.first[text]), pa.array(hashes[at].view(np.int64))],
-            names=["_row", "position", "gram"])
+            [part["_text_key"].take(pa.array(text)), pa.array(at - words.first[text]),
+             pa.array(hashes[at].view(np.int64))],
+            names=["_text_key", "position", "gram"])
 
 
 def _equal_words(text: np.ndarray, notice: np.ndarray, diagonal: int) -> np.ndarray:
@@ -163,7 +164,7 @@ def _verify(batches: Iterator[pa.RecordBatch], names: list[str], types: pa.Schem
                          "labels": sorted(labels | {span["label"] for span in spans}), "licenses": spans,
                          "score": 1.0 if starts else max((span["share"] for span in spans), default=0.0)})
         found = pa.Table.from_pylist(rows, types).combine_chunks()
-        kept = [name for name in part.schema.names if name not in ("_row", "_hits")]
+        kept = [name for name in part.schema.names if name not in ("_text_key", "_hits")]
         yield pa.RecordBatch.from_arrays([part[name] for name in kept] + [found[name].chunk(0) for name in names],
                                          names=kept + names)
 
@@ -185,20 +186,21 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         *((name, pa.list_(pa.string())) for name in ("base_labels", "labels")),
         ("licenses", pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                          ("share", pa.float64())]))), ("score", pa.float64())])
-    rows = write_once(docs.drop(*fields).withColumns({
-        "text": F.col("text").cast("string"), "_row": F.monotonically_increasing_id()}), "numbered_texts")
-    grams = rows.select("_row", "text").mapInArrow(_grams, "_row long, position long, gram long")
+    # Equal texts share their hits. Should two different texts share a key, the words tell them apart later.
+    text = F.col("text").cast("string")
+    rows = docs.drop(*fields).withColumns({"text": text, "_text_key": F.xxhash64(text)})
+    grams = rows.select("_text_key", "text").mapInArrow(_grams, "_text_key long, position long, gram long")
     votes = (grams.join(F.broadcast(_known_grams(docs.sparkSession)), "gram")
-             .groupBy("_row", "notice", (F.col("position") - F.col("at")).alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes")))
+             .groupBy("_text_key", "notice", (F.col("position") - F.col("at")).alias("diagonal"))
+             .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, at)"))).cast("long").alias("votes")))
     # A phrase must fill its diagonal; a changed notice may be spread over several.
     phrase = F.lit(False)
     for number, (_, words) in enumerate(PHRASES):
         phrase |= (F.col("notice") == number) & (F.col("votes") == len(words.split()) - GRAM_WORDS + 1)
-    hits = write_once(votes.where(phrase | (F.col("notice") >= len(PHRASES))).groupBy("_row").agg(
+    hits = write_once(votes.where(phrase | (F.col("notice") >= len(PHRASES))).groupBy("_text_key").agg(
         F.collect_list(F.struct("notice", "diagonal", "votes")).alias("_hits")), "notice_hits")
-    marked = rows.join(hits, "_row", "left")
-    out = marked.drop("_row", "_hits").withColumns({n: F.lit(None).cast(t) for n, t in fields.items()}).schema
+    marked = rows.join(hits, "_text_key", "left")
+    out = marked.drop("_text_key", "_hits").withColumns({n: F.lit(None).cast(t) for n, t in fields.items()}).schema
     return marked.mapInArrow(lambda batches: _verify(batches, list(fields), types), out)
 
 
