@@ -16,7 +16,7 @@ from msgledger.llm.text_hashes import WORD_BYTES, find_words, lower_ascii, mix,
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8, 24 bands of 5 miss one pair in ten thousand.
+#: At a similarity of 0.8, 24 bands of 5 by distinct shingles miss one pair in ten thousand.
 BANDS, BAND_ROWS = 24, 5
 
 
@@ -64,18 +64,35 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_text
     return winner.reshape(n_texts, size)
 
 
+def _bands(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
+    """Keys of each text's bands."""
+    bands = signatures(text, hashes, weights, n_texts, BANDS * BAND_ROWS).reshape(n_texts, BANDS, BAND_ROWS)
+    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
+    for row in range(BAND_ROWS):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
+    return key
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bands by counted shingles and by distinct ones.
+
+    Links compare sets, so texts that repeat a line a different number of times may share only the latter.
+    """
     for part in small_slices(batches):
         text, hashes, counts = _shingles(part["text"])
         present, number = np.unique(text, return_inverse=True)
-        signed = signatures(number, hashes, counts.astype(float), len(present), BANDS * BAND_ROWS)
-        bands = signed.reshape(len(present), BANDS, BAND_ROWS)
-        key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
-        for row in range(BAND_ROWS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
-        yield pa.RecordBatch.from_arrays(
-            [part["_row"].take(pa.array(np.repeat(present, BANDS))), pa.array(key.reshape(-1).view(np.int64))],
-            names=["_row", "band"])
+        weighted = _bands(number, hashes, counts.astype(float), len(present))
+        # Without a repeated shingle, equal weights give the same bands.
+        repeats = np.bincount(number, counts > 1, len(present)) > 0
+        of_repeats = repeats[number]
+        again = np.flatnonzero(repeats)
+        equal = _bands((np.cumsum(repeats) - 1)[number[of_repeats]], hashes[of_repeats],
+                       np.ones(np.count_nonzero(of_repeats)), len(again))
+        differ = equal != weighted[again]
+        at = np.concatenate([np.repeat(present, BANDS), np.repeat(present[again], differ.sum(axis=1))])
+        keys = np.concatenate([weighted.reshape(-1), equal[differ]])
+        yield pa.RecordBatch.from_arrays([part["_row"].take(pa.array(at)), pa.array(keys.view(np.int64))],
+                                         names=["_row", "band"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

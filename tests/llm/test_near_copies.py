@@ -35,5 +35,15 @@ def test_matches_all_pairs(spark):
     assert sorted(r.doc_id for r in got if r.is_first) == sorted(set(group.values()))
 
 
+def test_repeats_of_a_line_do_not_hide_copies(spark):
+    docs = []
+    for i in range(20):
+        text = " ".join(f"w{i}x{n}" for n in range(104))
+        line = " ".join(f"line{i}x{n}" for n in range(12))
+        docs += [(2 * i, " ".join([text] + [line] * 5)), (2 * i + 1, " ".join([text] + [line] * 300))]
+    got = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string, band int")).collect() == []
