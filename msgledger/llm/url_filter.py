@@ -24,6 +24,8 @@ SITE_RULES = {
     "net/es/": BLOCK,
     "net/fr/": BLOCK,
 }
+#: Score from which a page without a rule is blocked.
+BLOCK_FROM = 0.5
 #: URLs with a known verdict that training reads at most; chosen by a hash of the URL.
 TRAINING_URLS = 200_000
 TREES, DEPTH = 20, 4
@@ -62,6 +64,19 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def known_verdict(host: Column, path: Column, rules: dict[str, str]) -> Column:
+    """Whether a page is blocked, for pages of sites that ``rules`` name; null for all others.
+
+    Someone who blocks parts of a site has seen the rest of it, so what no rule blocks there is allowed.
+    """
+    sites = {rule.partition("/")[0] for rule in rules}
+    is_listed = F.lit(False)
+    for site in sorted(sites):
+        is_listed = is_listed | (host == site) | host.endswith(f".{site}")
+    blocked = [rule for rule, verdict in rules.items() if verdict == BLOCK]
+    return F.when(is_listed, F.coalesce(rule_for(host, path, rules).isin(blocked), F.lit(False)))
+
+
 def _entropy(text: Column) -> Column:
     """Bits per letter of ``text``: letters are sorted, and equal ones counted in one pass."""
     letters = F.concat(F.array_sort(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))), F.array(F.lit("")))
@@ -175,7 +190,7 @@ def fit(urls: DataFrame, max_urls: int = TRAINING_URLS) -> UrlModel:
 def judge(pages: DataFrame, model: UrlModel, rules: dict[str, str] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``block_score`` (0 to 1) and ``verdict`` of their ``url``.
 
-    The longest fitting rule decides; a page without one is blocked from a score of 0.5 on. A null url has
+    The longest fitting rule decides; a page without one is blocked from ``BLOCK_FROM`` on. A null url has
     an empty host and path. Existing columns of these names are replaced, all others kept.
     """
     url, rules = F.col("url"), rules or {}
@@ -189,16 +204,15 @@ def judge(pages: DataFrame, model: UrlModel, rules: dict[str, str] | None = None
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
-    by_score = F.when(F.col("block_score") >= 0.5, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
+    by_score = F.when(F.col("block_score") >= BLOCK_FROM, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
     return (scored.withColumn("host", host_of(url)).withColumn("path", path_of(url))
             .withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
             .withColumn("verdict", F.coalesce(by_rule, by_score)))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's host, path, rule and verdict; the trees learn from the pages that a rule covers."""
+    """Every page's host, path, rule and verdict; the trees learn from pages of the sites that the rules name."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    rule = rule_for(host_of(F.col("url")), path_of(F.col("url")), SITE_RULES)
-    blocked = [rule_text for rule_text, verdict in SITE_RULES.items() if verdict == BLOCK]
-    model = fit(pages.select("url", rule.isin(blocked).alias("is_blocked")))
+    known = known_verdict(host_of(F.col("url")), path_of(F.col("url")), SITE_RULES)
+    model = fit(pages.select("url", known.alias("is_blocked")))
     return judge(pages, model, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")

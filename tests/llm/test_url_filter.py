@@ -52,6 +52,13 @@ def test_hosts_paths_and_rules(spark):
         assert got[i].verdict == rules.get(rule, uf.ALLOW)
 
 
+def test_rest_of_a_listed_site_counts_as_allowed(spark):
+    rows = [("x.net", "/es/1", True), ("x.net", "/de/1", False), ("a.org", "/es/1", None), ("b.example.com", "/en/", True)]
+    table = spark.createDataFrame(rows, "host string, path string, expected boolean")
+    known = uf.known_verdict(F.col("host"), F.col("path"), uf.SITE_RULES)
+    assert table.where(known.eqNullSafe(F.col("expected"))).count() == 4
+
+
 def test_features_match_plain_counts(spark):
     urls = ["https://a-b.c1.example.com/x/22?q=1&r=#z", "", "aaaa", None, "ööé://ö.é/"]
     columns = uf.lexical_features(F.col("url"))
