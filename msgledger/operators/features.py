@@ -3,14 +3,16 @@
 Fits are plain aggregations: a term's document frequency and total count, a sender's row count.
 They aggregate partially on every task, so a term in every message or a sender holding a large
 share of rows costs one row per task in the shuffle. Sender ranks use the distributed
-``global_rank``; the vocabulary is capped, so it is ranked after a top-k.
+``global_rank``; the vocabulary is capped before it is numbered.
 Features are reported as (id, feature, value) rows keyed by name, never by vector position,
 because a name is stable across fits and partitionings while a position is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.text import filled, without_stop_words, word_tokens
@@ -29,6 +31,41 @@ def with_terms(df: DataFrame, content_col: str = "content", out_col: str = "term
     return df.withColumn(out_col, without_stop_words(word_tokens(filled(content_col))))
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def term_tally(terms: Column | str) -> Column:
+    """The distinct terms of one message with their counts, as an array of (term, count).
+
+    The terms are sorted, so each run of equal ones is counted by where it starts and ends.
+    """
+    def runs(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda _, i: i)
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        return _bind(starts, lambda at: F.transform(at, lambda start, i: F.struct(
+            F.get(ordered, start).alias("term"),
+            (F.coalesce(F.get(at, i + 1), F.size(ordered)) - start).cast("long").alias("count"))))
+
+    return _bind(F.sort_array(terms), runs)
+
+
+def _most_frequent(stats: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the largest ``total_count``, ties by term.
+
+    The count that decides is read off a histogram of counts, which has few rows: n different counts need
+    at least n * n / 2 words. Only terms that reach it are then ranked.
+    """
+    if stats.count() <= limit:
+        return stats
+    reached = F.sum("n").over(Window.orderBy(F.desc("total_count")))
+    cut = (stats.groupBy("total_count").agg(F.count(F.lit(1)).alias("n")).withColumn("reached", reached)
+           .where(F.col("reached") >= limit).agg(F.max("total_count")).first()[0])
+    ranked = global_rank(stats.where(F.col("total_count") >= cut), [F.desc("total_count"), F.col("term")], "_place")
+    return ranked.where(F.col("_place") < limit).drop("_place")
+
+
 def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", min_doc_freq: int = MIN_DOC_FREQ,
                    max_terms: int = MAX_TERMS) -> DataFrame:
     """term, doc_freq, total_count, idf and index for the vocabulary of ``docs``.
@@ -36,25 +73,18 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", min_doc_freq: int
     Terms in at least ``min_doc_freq`` documents qualify; if more than ``max_terms`` do, the most
     frequent are kept (ties by term). ``index`` follows that order, so a vector built from the
     vocabulary is the same whatever the partitioning. idf = ln((n_docs + 1) / (doc_freq + 1)).
+    Repeats are counted within each document, so one group-by over terms gives both counts.
     """
     n_docs = docs.count()
-    # The document id is assigned before the explode, once per document.
-    with_id = docs.select(F.monotonically_increasing_id().alias("_doc"), terms_col)
-    per_doc = (with_id.select("_doc", F.explode(terms_col).alias("term"))
-               .groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_c")))
-    stats = per_doc.groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("_c").cast("long").alias("total_count"))
-    eligible = stats.filter(F.col("doc_freq") >= min_doc_freq)
-    order = [F.col("total_count").desc(), F.col("term").asc()]
-    # The cap is part of the vocabulary's definition, so a top-k keeps at most max_terms rows
-    # (each task keeps its own top rows before one merge), and ranking those few rows needs no
-    # distributed sort.
-    top = eligible.orderBy(*order).limit(max_terms)
-    ranked = top.withColumn("index", F.row_number().over(Window.orderBy(*order)) - 1)
-    vocab = ranked.select(
+    stats = (docs.select(F.explode(term_tally(terms_col)).alias("_t")).groupBy("_t.term")
+             .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("_t.count").alias("total_count"))
+             .where(F.col("doc_freq") >= min_doc_freq))
+    top = _most_frequent(_written(stats, "term_statistics"), max_terms)
+    # At most max_terms rows are left, so one task can number them.
+    index = F.row_number().over(Window.orderBy(F.desc("total_count"), "term")) - 1
+    vocab = top.select(
         "term", "doc_freq", "total_count",
-        F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
-        F.col("index").cast("int").alias("index"))
+        F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"), index.cast("int").alias("index"))
     return _written(vocab, "vocabulary")
 
 
@@ -70,13 +100,12 @@ def term_counts(docs: DataFrame, vocabulary: DataFrame, id_col: str = "sms_id",
                 terms_col: str = "terms") -> DataFrame:
     """(id, term, count) for each vocabulary term occurring in each document.
 
-    The vocabulary is capped at ``MAX_TERMS`` rows, so it is broadcast and a term present in
-    every document causes no skew.
+    Terms are counted within each document, and the vocabulary, capped at ``MAX_TERMS`` rows, is
+    broadcast: nothing is shuffled. Ids are unique.
     """
-    vocab = F.broadcast(vocabulary.select("term"))
-    return (docs.select(id_col, F.explode(terms_col).alias("term"))
-            .join(vocab, "term")
-            .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count")))
+    return (docs.select(id_col, F.explode(term_tally(terms_col)).alias("_t"))
+            .select(id_col, "_t.term", "_t.count")
+            .join(F.broadcast(vocabulary.select("term")), "term").select(id_col, "term", "count"))
 
 
 def tfidf_weights(counts: DataFrame, vocabulary: DataFrame, id_col: str = "sms_id") -> DataFrame:
@@ -103,15 +132,15 @@ def sender_ranks(rows: DataFrame, sender_col: str = "sender") -> DataFrame:
     return _written(ranks, "sender_ranks")
 
 
-def sender_index_of(messages: DataFrame, ranks: DataFrame, sender_col: str = "sender") -> DataFrame:
-    """Add ``sender_index``: the sender's rank, or the extra index for null and unseen senders."""
+def sender_index_of(messages: DataFrame, ranks: DataFrame, sender_col: str = "sender",
+                    out_col: str = "sender_index") -> DataFrame:
+    """Add ``out_col``: the sender's rank, or the extra index for null and unseen senders."""
     # The extra index is one number, the count of known senders.
     unseen = ranks.filter(F.col("sender").isNull()).select("sender_index").first()[0]
     known = ranks.filter(F.col("sender").isNotNull()).select(
         F.col("sender").alias("_rank_sender"), F.col("sender_index").alias("_idx"))
     out = messages.join(known, messages[sender_col] == known["_rank_sender"], "left")
-    return out.withColumn("sender_index", F.coalesce("_idx", F.lit(unseen)).cast("int")).drop(
-        "_rank_sender", "_idx")
+    return out.withColumn(out_col, F.coalesce("_idx", F.lit(unseen)).cast("int")).drop("_rank_sender", "_idx")
 
 
 def feature_rows(messages: DataFrame, ranks: DataFrame, vocabulary: DataFrame,

@@ -62,6 +62,32 @@ def category_lookup(spark: SparkSession, validated: DataFrame, k: int = 10) -> D
         "cluster", F.coalesce("label", F.lit(UNKNOWN)).alias("category"))
 
 
+def store_labels(labels: DataFrame, model_id: str, path: str, k: int = 10) -> None:
+    """Validate a manual label table and store it as the labels of one model, beside that model."""
+    validate_labels(labels, k).withColumn("model_id", F.lit(model_id)).coalesce(1).write.parquet(path)
+
+
+def stored_labels(spark: SparkSession, path: str, model_id: str) -> DataFrame:
+    """The validated labels at ``path``. Labels of another model are refused: cluster numbers differ between fits."""
+    stored = spark.read.parquet(path)
+    others = [r.model_id for r in stored.select("model_id").distinct().collect() if r.model_id != model_id]
+    if others:
+        raise ValueError(f"label table was written for model {others[0]}, not {model_id}")
+    return stored.drop("model_id")
+
+
+def suggest_labels(counts: DataFrame) -> DataFrame:
+    """A label per cluster from ``counts``: cluster, category and n, the rows that an older model put there.
+
+    ``label`` is the most frequent category, ``Unknown`` left out and ties in code-point order; ``n_agree``
+    its rows, and ``n_rows`` all rows of the cluster. A cluster of ``Unknown`` rows only gets no label.
+    """
+    best = F.min(F.when(F.col("category") != UNKNOWN, F.struct((-F.col("n")).alias("less"), "category")))
+    return counts.groupBy("cluster").agg(F.sum("n").alias("n_rows"), best.alias("_best")).select(
+        "cluster", "n_rows", F.col("_best.category").alias("label"),
+        F.coalesce(-F.col("_best.less"), F.lit(0)).cast("long").alias("n_agree"))
+
+
 def attach_category(scored: DataFrame, lookup: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     """Add ``category`` from the k-row lookup, broadcast (its size is bounded by k)."""
     lk = lookup.withColumnRenamed("cluster", "_lk_cluster")

@@ -7,15 +7,21 @@ trained model, whose cluster numbers have no fixed meaning, is used in productio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.amount import extract_amount
 from msgledger.functions.text import is_transaction
-from msgledger.operators.labels import attach_category
+from msgledger.operators import model as mdl
+from msgledger.operators.labels import attach_category, category_lookup, stored_labels
 
 CENTRE_SPACING_CENTS = 50_000
 
+#: Adds ``amount``, ``cluster`` and ``category`` to messages with columns ``sender`` and ``content``.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def stand_in_cluster(amount: Column, k: int = 10, spacing_cents: int = CENTRE_SPACING_CENTS) -> Column:
     """The k in 0..k-1 minimising |amount - k * spacing|, ties to the lower k, exactly in cents."""
@@ -36,3 +42,15 @@ def score_fixed_centres(messages: DataFrame, lookup: DataFrame, content_col: str
     scored = messages.withColumn("amount", extract_amount(content_col, corrected)).withColumn(
         "cluster", stand_in_cluster(F.col("amount"), k))
     return attach_category(scored, lookup)
+
+
+def saved_model_scorer(spark: SparkSession, model_dir: str) -> Scorer:
+    """Scores messages with the model saved in ``model_dir`` and the labels stored there; nothing is refitted."""
+    model, model_id = mdl.load(spark, model_dir)
+    lookup = category_lookup(spark, stored_labels(spark, f"{model_dir}/labels", model_id), len(model.centres))
+
+    def score(messages: DataFrame) -> DataFrame:
+        assigned = mdl.assign(model, messages)
+        return attach_category(assigned.withColumn("amount", extract_amount("content")), lookup)
+
+    return score

@@ -136,28 +136,19 @@ def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.chronological(new_messages(spark, data_dir))
 
 
-def sync_devices(spark: SparkSession, inbox: DataFrame, cursors: DataFrame, out_dir: str) -> None:
-    """Write every device's next upload, then, only after that, the advanced cursors."""
-    new = sync.new_messages(inbox, cursors)
-    write_parquet(sync.next_uploads(new), f"{out_dir}/uploads")
-    # The cursors are derived from the stored uploads, so a cursor never passes an unsaved message.
-    stored = spark.read.parquet(f"{out_dir}/uploads").select(
-        "user_id", F.col("last_timestamp").alias("date_ms"))
-    write_parquet(sync.advance_cursors(inbox, cursors, stored), f"{out_dir}/cursors")
-
-
 def sync_inbox_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's next upload: new messages in time order and the advanced cursor."""
-    out = new_run_dir(spark, "sync")
-    sync_devices(spark, _inbox(spark, data_dir), _cursors(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/uploads")
+    path = f"{new_run_dir(spark, 'next_uploads')}/uploads"
+    write_parquet(sync.next_uploads(new_messages(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device's cursor after the sync: user_id, last_ms, moved."""
-    out = new_run_dir(spark, "sync")
-    sync_devices(spark, _inbox(spark, data_dir), _cursors(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/cursors")
+    """Every device's cursor after the sync: user_id, last_ms, moved. The uploads are stored first."""
+    path = f"{new_run_dir(spark, 'next_uploads')}/uploads"
+    write_parquet(sync.upload_pieces(new_messages(spark, data_dir)), path)
+    sent = spark.read.parquet(path).select("user_id", F.col("last_timestamp").alias("date_ms"))
+    return sync.advance_cursors(_inbox(spark, data_dir), _cursors(spark, data_dir), sent)
 
 
 _STAND_IN = """

@@ -7,24 +7,18 @@ to it, and any split of the uploads into runs gives the same ledger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgledger.functions.amount import extract_amount
-from msgledger.operators import model as mdl
-from msgledger.operators.labels import attach_category
 from msgledger.operators.ledger import KEY, LEDGER_AMOUNT_TYPE, merge_deltas, write_parquet
-from msgledger.operators.scoring import score_fixed_centres
+from msgledger.operators.scoring import Scorer, saved_model_scorer, score_fixed_centres
 from msgledger.plans.inbox_jobs import label_lookup
+from msgledger.plans.model_jobs import train_and_save
 from msgledger.sources import uploads as up
 from msgledger.sources.tables import read_table
 from msgledger.workspace import is_committed, new_run_dir
 
-Scorer = Callable[[DataFrame], DataFrame]
-
 
 def _decoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     bodies = up.decode_bodies(read_table(spark, data_dir, "sms_uploads"))
@@ -95,25 +89,10 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["ledger"])
 
 
-def model_scorer(spark: SparkSession, data_dir: str, model_dir: str,
-                 labels_model_id: str | None = None) -> Scorer:
-    """Scores messages with a saved model (never refitted) and the validated label table."""
-    model, model_id = mdl.load(spark, model_dir)
-    mdl.check_labels_for(model_id, labels_model_id)
-    lookup = label_lookup(spark, data_dir)
-
-    def score(messages: DataFrame) -> DataFrame:
-        assigned = mdl.assign(model, messages)
-        return attach_category(assigned.withColumn("amount", extract_amount("content")), lookup)
-
-    return score
-
-
 def ingest_uploads_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads scored with a model trained on the corpus and saved."""
-    from msgledger.plans.model_jobs import train_and_save
-    model_dir, model_id = train_and_save(spark, data_dir)
-    scorer = model_scorer(spark, data_dir, model_dir, labels_model_id=model_id)
+    model_dir, _ = train_and_save(spark, data_dir)
+    scorer = saved_model_scorer(spark, model_dir)
     out = new_run_dir(spark, "ingest_model")
     paths = ingest(spark, read_table(spark, data_dir, "sms_uploads"), scorer, out)
     return spark.read.parquet(paths["ledger"])

@@ -5,13 +5,16 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from msgledger.functions.amount import extract_amount
 from msgledger.operators import features as feat
 from msgledger.operators import model as mdl
+from msgledger.operators.labels import store_labels, stored_labels, suggest_labels
 from msgledger.operators.prepare import transaction_rows
+from msgledger.operators.silhouette import silhouettes
 from msgledger.sources.tables import read_table
 
 
@@ -30,7 +33,7 @@ def test_model_scores_nearest_centre_and_survives_save(spark, sf_small, scratch)
         "sms_id", F.col("address").alias("sender"), F.col("body").alias("content"))
     a = mdl.assign(model, inbox, keep_features=True).collect()
     b = {r.sms_id: r.cluster for r in mdl.assign(loaded, inbox).collect()}
-    centres = np.array(model.stages[-1].clusterCenters())
+    centres = model.centres
     assert {r.cluster for r in a} <= set(range(10))
     for r in a:
         assert b[r.sms_id] == r.cluster
@@ -45,15 +48,13 @@ def test_model_scores_nearest_centre_and_survives_save(spark, sf_small, scratch)
     assert mdl.assign(model, odd).filter(F.col("cluster").isNull()).count() == 0
 
 
-def test_labels_for_another_model_are_refused():
-    mdl.check_labels_for("a", None)
-    mdl.check_labels_for("a", "a")
-    try:
-        mdl.check_labels_for("a", "b")
-        raised = False
-    except ValueError:
-        raised = True
-    assert raised
+def test_labels_for_another_model_are_refused(spark, scratch):
+    path = f"{scratch}/labels-{uuid.uuid4().hex}"
+    store_labels(spark.createDataFrame([(1, " Food "), (2, None)], "cluster int, label string"), "a", path)
+    assert {(r.cluster, r.label, r.status) for r in stored_labels(spark, path, "a").collect()} == {
+        (1, "Food", "ok"), (2, None, "blank")}
+    with pytest.raises(ValueError):
+        stored_labels(spark, path, "b")
 
 
 def test_planted_groups_are_recovered(spark):
@@ -72,7 +73,7 @@ def test_planted_groups_are_recovered(spark):
 
 def test_model_vectors_equal_named_feature_rows(spark, sf_small):
     rows = _train_rows(spark, sf_small)
-    stages = mdl.fit_feature_stages(rows)
+    features = mdl.fit_features(rows)
     vocab = feat.fit_vocabulary(feat.with_terms(rows))
     ranks = feat.sender_ranks(rows.select("sender"))
     inbox = read_table(spark, sf_small, "phone_inbox").select(
@@ -83,7 +84,7 @@ def test_model_vectors_equal_named_feature_rows(spark, sf_small):
         named.setdefault(r.sms_id, {})[r.feature] = r.value
     terms = [r.term for r in vocab.orderBy("index").collect()]
     names = ["sender_index"] + [f"term:{t}" for t in terms] + ["amount"]
-    vectors = PipelineModel(stages).transform(inbox).select("sms_id", mdl.FEATURES).collect()
+    vectors = features.transform(inbox).select("sms_id", mdl.FEATURES).collect()
     for r in vectors:
         arr = r[mdl.FEATURES].toArray()
         want = np.array([named[r.sms_id].get(n, 0.0) for n in names])
@@ -96,7 +97,7 @@ def test_distance_column_is_euclidean(spark, sf_small):
     scored = mdl.assign(model, rows, keep_features=True)
     out = scored.select(mdl.FEATURES, "cluster",
                         mdl.centre_distance(model, F.col(mdl.FEATURES), F.col("cluster")).alias("d")).collect()
-    centres = np.array(model.stages[-1].clusterCenters())
+    centres = model.centres
     for r in out:
         assert abs(r.d - np.linalg.norm(r[mdl.FEATURES].toArray() - centres[r.cluster])) < 1e-6 * max(1.0, r.d)
 
@@ -109,11 +110,49 @@ def test_opt_in_layouts_train_and_score(spark, sf_small):
         assert {r.cluster for r in out} <= set(range(10))
         if scaling == mdl.BALANCED:
             # The word part of every vector has unit length or is empty.
-            n_senders = model.stages[3].labels
-            assert model.stages[4].categorySizes == [len(n_senders) + 1]
+            n_senders = rows.where("sender is not null").select("sender").distinct().count()
+            assert model.pipeline.stages[4].categorySizes == [n_senders + 1]
             for r in out[:200]:
                 v = r[mdl.FEATURES].toArray()
-                words = v[len(n_senders) + 1:-1]
+                words = v[n_senders + 1:-1]
                 norm = float(np.sqrt((words * words).sum()))
                 assert norm == 0.0 or abs(norm - 1.0) < 1e-9
-                assert abs(v[:len(n_senders) + 1].sum() - 1.0) < 1e-12
+                assert abs(v[:n_senders + 1].sum() - 1.0) < 1e-12
+
+
+def test_silhouettes_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.random((60, 5)) * (rng.random((60, 5)) < 0.5)
+    vectors[7] = 0
+    vectors[20] = vectors[21]
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors / np.where(lengths == 0, 1, lengths)
+    clusters = np.where(np.arange(60) == 9, 6, np.arange(60) % 3)
+    rows = [(int(c), Vectors.sparse(5, {i: x for i, x in enumerate(v.tolist()) if x}) if i % 2 else Vectors.dense(v))
+            for i, (c, v) in enumerate(zip(clusters, vectors))]
+    table = spark.createDataFrame(rows, ["cluster", "unit"]).withColumn("row", F.monotonically_increasing_id())
+    got = [r.s for r in table.select("row", silhouettes(table, "unit").alias("s")).orderBy("row").collect()]
+    distance = 1 - vectors @ vectors.T
+    for i, c in enumerate(clusters):
+        mates = [j for j in np.flatnonzero(clusters == c) if j != i]
+        a = distance[i, mates].mean() if mates else 0
+        b = min(distance[i, clusters == o].mean() for o in set(clusters) - {c})
+        assert abs(got[i] - ((b - a) / max(a, b) if mates else 0)) < 1e-9
+    alone = table.where("cluster = 1")
+    assert alone.select(silhouettes(alone, "unit").alias("s")).first().s is None
+
+
+def test_suggested_labels(spark):
+    counts = [(0, "Unknown", 9), (0, "food", 2), (0, "Fuel", 2), (1, "Unknown", 3), (2, "food", 1)]
+    got = suggest_labels(spark.createDataFrame(counts, "cluster int, category string, n long"))
+    assert {tuple(r) for r in got.collect()} == {(0, 13, "Fuel", 2), (1, 3, None, 0), (2, 1, "food", 1)}
+
+
+def test_planted_senders_are_not_needed_on_the_driver(spark, scratch):
+    # Made-up messages from many senders: the saved pipeline holds none of them, the table all.
+    rows = spark.createDataFrame([(f"SENDER{i}", f"Paid Rs {i}") for i in range(300)], "sender string, content string")
+    path = f"{scratch}/model-{uuid.uuid4().hex}"
+    mdl.save(mdl.train(rows, k=2), path)
+    assert spark.read.parquet(f"{path}/senders").count() == 301
+    stages = spark.read.text(f"{path}/pipeline", recursiveFileLookup=True, pathGlobFilter="part-*")
+    assert stages.where("value like '%SENDER%'").count() == 0

@@ -14,7 +14,9 @@ def test_train_clusters_laws(spark, sf_small):
     out = model_jobs.train_clusters(spark, sf_small)
     assert out.columns == ["timestamp", "sender", "content", "amount", "cluster"]
     corpus = read_table(spark, sf_small, "sms_corpus")
-    assert out.count() == transaction_rows(corpus).count()
+    # The training file keeps every value, empty ones included.
+    kept, given = out.drop("amount", "cluster"), transaction_rows(corpus)
+    assert kept.exceptAll(given).count() == 0 and given.exceptAll(kept).count() == 0
     assert out.filter(~F.col("cluster").between(0, 9) | F.col("content").isNull()).count() == 0
     shared = out.groupBy("sender", "content").agg(F.count_distinct("cluster").alias("n"))
     assert shared.filter(F.col("n") > 1).count() == 0
@@ -72,3 +74,31 @@ def test_balanced_features_laws(spark, sf_small):
         words = [v for f, v in feats if f.startswith("term:")]
         norm = math.sqrt(sum(v * v for v in words))
         assert not words or norm == 0.0 or abs(norm - 1.0) < 1e-9
+
+
+def test_retrained_clusters_get_labels_of_the_old_model(spark, sf_small):
+    got = model_jobs.retrain_and_relabel(spark, sf_small).collect()
+    corpus = read_table(spark, sf_small, "sms_corpus").select("content")
+    inbox = read_table(spark, sf_small, "phone_inbox").select(F.col("body").alias("content"))
+    assert sum(r.n_rows for r in got) == transaction_rows(corpus.unionByName(inbox)).count()
+    assert len({r.cluster for r in got}) == len(got) and all(0 <= r.cluster <= 9 for r in got)
+    labels = {r.label for r in validate_labels(read_table(spark, sf_small, "cluster_labels")).where("status = 'ok'").collect()}
+    assert any(r.label for r in got)
+    assert all(r.label in labels and 0 < r.n_agree <= r.n_rows if r.label else r.n_agree == 0 for r in got)
+
+
+def test_compared_trainings_laws(spark, sf_small):
+    got = {r.option: r for r in model_jobs.compare_trainings(spark, sf_small).collect()}
+    corpus = read_table(spark, sf_small, "sms_corpus")
+    n, n_any = transaction_rows(corpus).count(), transaction_rows(corpus, ignore_case=True).count()
+    assert {o: r.n_rows for o, r in got.items()} == {"default": n, "any_case": n_any, "separators": n, "balanced": n}
+    assert all(r.silhouette is None if r.n_clusters == 1 else -1 <= r.silhouette <= 1 for r in got.values())
+    # Only the balanced features let words decide, so its clusters hold more similar messages.
+    assert got["balanced"].silhouette > got["default"].silhouette
+
+
+def test_balanced_clusters_laws(spark, sf_small):
+    out = model_jobs.kmeans_balanced_clusters(spark, sf_small)
+    assert out.columns == ["sms_id", "cluster", "distance"]
+    assert out.count() == read_table(spark, sf_small, "phone_inbox").count()
+    assert out.where("distance < 0 or distance is null or cluster not between 0 and 9").count() == 0
