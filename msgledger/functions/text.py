@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def is_transaction(
     """
     text = filled(content)
     if ignore_case:
-        alternation = "|".join(k.replace("\\", "\\\\") for k in keywords)
+        alternation = "|".join(re.escape(k) for k in keywords)
         return text.rlike(f"(?i)(?:{alternation})")
     cond = F.lit(False)
     for k in keywords:

@@ -41,8 +41,13 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_iso_millis(ts: Column | str, session_zone: str) -> Column:
-    """``ts`` as ISO-8601 UTC with truncated milliseconds and a Z suffix."""
+def utc_iso_millis(ts: Column | str) -> Column:
+    """``ts`` as ISO-8601 UTC with truncated milliseconds and a Z suffix, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    shifted = F.to_utc_timestamp(t, session_zone)
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    ms = F.floor((F.unix_micros(t) - utc_day_number(t) * F.lit(_MICROS_PER_DAY)) / 1000)
+
+    def digits(unit: int, size: int, length: int) -> Column:
+        return F.lpad((F.floor(ms / unit) % size).cast("string"), length, "0")
+
+    return F.concat(utc_date(t).cast("string"), F.lit("T"), digits(3_600_000, 24, 2), F.lit(":"), digits(60_000, 60, 2),
+                    F.lit(":"), digits(1000, 60, 2), F.lit("."), digits(1, 1000, 3), F.lit("Z"))

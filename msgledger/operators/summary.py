@@ -18,6 +18,7 @@ and distinct windows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,34 @@ from msgledger.functions.times import utc_date, utc_day_number, utc_month
 
 NULL_CATEGORY_KEY = "null"
 OK, INVALID_TIMEFRAME = "ok", "invalid_timeframe"
+
+# Amounts are added up in parts that can be subtracted again without rounding: everyday amounts and large ones as
+# decimals that hold all digits of a double, and counts of those that no decimal holds.
+_LARGE, _BEYOND = 1e12, 1e28
+_EVERYDAY_TYPE, _LARGE_TYPE = "decimal(38,20)", "decimal(38,6)"
+_PARTS = {"_n": "long", "_everyday": _EVERYDAY_TYPE, "_large": _LARGE_TYPE, "_nan": "long", "_up": "long", "_down": "long"}
+
+
+def _sum_parts(amount: Column) -> list[Column]:
+    """Aggregates for each of ``_PARTS``: the row count and the parts of the sum of ``amount``."""
+    size = F.abs(amount)
+    def total(condition: Column, kind: str) -> Column:
+        return F.coalesce(F.try_sum(F.when(condition, amount.cast(kind))), F.lit(0)).cast(kind)
+
+    is_nan = F.isnan(amount)
+    return [F.count(F.lit(1)).alias("_n"), total(size < _LARGE, _EVERYDAY_TYPE).alias("_everyday"),
+            total((size >= _LARGE) & (size < _BEYOND), _LARGE_TYPE).alias("_large"), F.count_if(is_nan).alias("_nan"),
+            F.count_if(~is_nan & (amount >= _BEYOND)).alias("_up"), F.count_if(amount <= -_BEYOND).alias("_down")]
+
+
+def _joined_parts(part: Callable[[str], Column]) -> Column:
+    """The sum as a double again. Amounts from 1e28 on count as infinite."""
+    infinity = F.lit(float("inf"))
+    return (F.when((part("_nan") > 0) | ((part("_up") > 0) & (part("_down") > 0)), F.lit(float("nan")))
+            .when(part("_up") > 0, infinity).when(part("_down") > 0, -infinity)
+            .otherwise(part("_everyday").cast("double") + part("_large").cast("double")))
+
+
 def _empty_map():
     return F.create_map().cast("map<string,double>")
 
@@ -46,7 +75,7 @@ def request_windows(requests: DataFrame, at_col: str = "requested_at") -> DataFr
 
 
 def daily_totals(ledger: DataFrame, ts_col: str = "date") -> DataFrame:
-    """Ledger rows per (user_id, UTC day number, category key): row count and amount sum.
+    """Ledger rows per (user_id, UTC day number, category key): row count and parts of the amount sum.
 
     Rows without a user or an instant never fall in a window; a null category gets the key
     ``null``.
@@ -58,19 +87,19 @@ def daily_totals(ledger: DataFrame, ts_col: str = "date") -> DataFrame:
             utc_day_number(ts_col).alias("_day"),
             F.coalesce(F.col("category"), F.lit(NULL_CATEGORY_KEY)).alias("_cat"),
         )
-        .agg(F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("_amt"))
+        .agg(*_sum_parts(F.col("amount").cast("double")))
     )
 
 
 def running_totals(daily: DataFrame) -> DataFrame:
-    """Per (user_id, category key, day): row count and amount of all days up to that one.
+    """Per (user_id, category key, day): row count and sum parts of all days up to that one.
 
     Depends on the ledger only, so a stream of requests computes it once and reuses it.
     """
     upto = Window.partitionBy("user_id", "_cat").orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return daily.select("user_id", "_cat", "_day",
-                        F.sum("_n").over(upto).alias("_cn"), F.sum("_amt").over(upto).alias("_ca"))
+    return daily.select("user_id", "_cat", "_day", F.struct(*[
+        F.sum(part).over(upto).cast(kind).alias(part) for part, kind in _PARTS.items()]).alias("_upto"))
 
 
 def window_totals(daily: DataFrame, windows: DataFrame) -> DataFrame:
@@ -85,7 +114,7 @@ def window_totals_from_running(running_rows: DataFrame, windows: DataFrame) -> D
     """``window_totals`` from precomputed ``running_totals``."""
     wins = windows.select("user_id", "_start", "_end").distinct()
     running = running_rows.select(
-        "user_id", "_cat", "_day", F.lit(1).alias("_kind"), "_cn", "_ca",
+        "user_id", "_cat", "_day", F.lit(1).alias("_kind"), "_upto",
         F.lit(None).cast("int").alias("_start"), F.lit(None).cast("int").alias("_end"),
         F.lit(None).cast("int").alias("_side"))
     # Probe each (window, category of its user) at both ends; a probe sorts before the ledger
@@ -97,22 +126,22 @@ def window_totals_from_running(running_rows: DataFrame, windows: DataFrame) -> D
     probes = wins.join(cats, "user_id").select("user_id", "_cat", "_start", "_end", ends.alias("_p"))
     probes = probes.select(
         "user_id", "_cat", F.col("_p._day").alias("_day"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("_cn"), F.lit(None).cast("double").alias("_ca"),
+        F.lit(None).cast(running_rows.schema["_upto"].dataType).alias("_upto"),
         "_start", "_end", F.col("_p._side").alias("_side"))
     seen = Window.partitionBy("user_id", "_cat").orderBy("_day", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     looked_up = running.unionByName(probes).select(
         "user_id", "_cat", "_kind", "_start", "_end", "_side",
-        F.last("_cn", ignorenulls=True).over(seen).alias("_cn"),
-        F.last("_ca", ignorenulls=True).over(seen).alias("_ca"),
+        F.last("_upto", ignorenulls=True).over(seen).alias("_upto"),
     ).filter(F.col("_kind") == 0)
-    at_end, at_start = F.col("_side") == 1, F.col("_side") == 0
+
+    def inside(part: str) -> Column:
+        """What a part of the sum grows by between the window's ends; before the first day it is 0."""
+        ends = [F.coalesce(F.max(F.when(F.col("_side") == side, F.col(f"_upto.{part}"))), F.lit(0)) for side in (1, 0)]
+        return (ends[0] - ends[1]).cast(_PARTS[part])
+
     per_cat = looked_up.groupBy("user_id", "_start", "_end", "_cat").agg(
-        (F.coalesce(F.max(F.when(at_end, F.col("_cn"))), F.lit(0))
-         - F.coalesce(F.max(F.when(at_start, F.col("_cn"))), F.lit(0))).alias("_n"),
-        (F.coalesce(F.max(F.when(at_end, F.col("_ca"))), F.lit(0.0))
-         - F.coalesce(F.max(F.when(at_start, F.col("_ca"))), F.lit(0.0))).alias("_amt"),
-    ).filter(F.col("_n") > 0)
+        inside("_n").alias("_n"), _joined_parts(inside).alias("_amt")).filter(F.col("_n") > 0)
     return per_cat.groupBy("user_id", "_start", "_end").agg(
         F.sum("_n").cast("long").alias("total_sms"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("_cat", "_amt")))).alias("category_amounts"),

@@ -12,7 +12,7 @@ from msgledger.functions.render import DEFAULT_LINE_PREFIX, money_line, summary_
 from msgledger.functions.times import utc_iso_millis
 from msgledger.operators import ledger as led
 from msgledger.operators import summary as summ
-from msgledger.plans.upload_jobs import MERGED_LEDGER_SQL, committed_ledger, ingest, stand_in_scorer
+from msgledger.plans.upload_jobs import MERGED_LEDGER_SQL, ingest, ingested_ledger, stand_in_scorer
 from msgledger.sources.tables import read_table
 from msgledger.workspace import new_run_dir
 
@@ -36,9 +36,8 @@ def ledger_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_ledger_path(spark: SparkSession, data_dir: str) -> str:
     """Ingest all uploads, merge the delta into the stored ledger, write it as a new version."""
     out = new_run_dir(spark, "ledger_upsert")
-    paths = ingest(spark, read_table(spark, data_dir, "sms_uploads"), stand_in_scorer(spark, data_dir),
-                   f"{out}/ingest")
-    merged = led.upsert(_ledger(spark, data_dir), committed_ledger(spark, paths))
+    ingest(spark, read_table(spark, data_dir, "sms_uploads"), stand_in_scorer(spark, data_dir), f"{out}/ingest")
+    merged = led.upsert(_ledger(spark, data_dir), ingested_ledger(spark, f"{out}/ingest"))
     # A new folder: readers of the stored ledger see the old version until this write commits.
     path = f"{out}/merged"
     led.write_parquet(led.with_month(merged), path, partition_by=["month"])
@@ -94,10 +93,9 @@ def _answered_ok(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered request as the JSON summary document: request_id, summary."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
     ok = _answered_ok(spark, data_dir)
     return ok.select("request_id", summary_document(
-        F.col("total_sms"), utc_iso_millis("requested_at", zone), F.col("timeframe"),
+        F.col("total_sms"), utc_iso_millis("requested_at"), F.col("timeframe"),
         F.col("category_amounts")).alias("summary"))
 
 

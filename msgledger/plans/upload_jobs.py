@@ -1,14 +1,17 @@
 """Upload jobs: decoding bodies, quarantine, and the ledger built from all uploads.
 
-Ingestion keeps one contribution row per (upload, user, instant, category). The ledger is the
-sum of all contributions, so running an upload again replaces its contribution and never adds
-to it, and any split of the uploads into runs gives the same ledger.
+An ingestion store keeps, for each run, one contribution row per (upload, user, instant, category) and the
+ledger's change: the new contributions minus earlier ones of the same uploads. The ledger is the sum of all
+changes. So running an upload again replaces its contribution, any split of the uploads into runs gives the same
+ledger, and a small run writes little, however much is stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.operators.ledger import KEY, LEDGER_AMOUNT_TYPE, merge_deltas, write_parquet
@@ -17,7 +20,7 @@ from msgledger.plans.inbox_jobs import label_lookup
 from msgledger.plans.model_jobs import train_and_save
 from msgledger.sources import uploads as up
 from msgledger.sources.tables import read_table
-from msgledger.workspace import is_committed, new_run_dir
+from msgledger.workspace import is_committed, list_dirs, new_run_dir
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +44,7 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: COMPLETED, or FAILED with the body's reason, with message and reject counts."""
-    bodies, elements = _decoded(spark, data_dir)
-    return up.upload_status(bodies, elements)
+    return up.upload_status(_decoded(spark, data_dir)[0])
 
 
 def stand_in_scorer(spark: SparkSession, data_dir: str) -> Scorer:
@@ -58,51 +60,113 @@ def contributions(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages"))
 
 
-def ingest(spark: SparkSession, uploads: DataFrame, scorer: Scorer, out_dir: str,
-           previous: DataFrame | None = None) -> dict[str, str]:
-    """Ingest upload bodies into ``out_dir``: quarantine, status, contributions, ledger.
+def _complete_runs(spark: SparkSession, store_dir: str) -> list[str]:
+    """Names of the store's complete runs, oldest first. A run is complete once its change is written."""
+    return [name for name in list_dirs(spark, f"{store_dir}/changes") if is_committed(spark, f"{store_dir}/changes/{name}")]
+
+
+def _of_runs(spark: SparkSession, store_dir: str, table: str, runs: list[str]) -> DataFrame:
+    """Rows of a table of the store, with the ``run`` that wrote them."""
+    return spark.read.option("basePath", f"{store_dir}/{table}").parquet(*[f"{store_dir}/{table}/{run}" for run in runs])
+
+
+def _replaced(spark: SparkSession, store_dir: str, runs: list[str], ids: DataFrame) -> DataFrame | None:
+    """The contributions that now count for the uploads of ``ids``: those of the last run that held each."""
+    if not runs:
+        return None
+    latest = (_of_runs(spark, store_dir, "status", runs).select("upload_id", "run").join(ids, "upload_id", "left_semi")
+              .groupBy("upload_id").agg(F.max("run").alias("run")))
+    if latest.isEmpty():
+        return None
+    return _of_runs(spark, store_dir, "contributions", runs).join(latest, ["upload_id", "run"], "left_semi")
 
-    ``previous`` contributions of earlier runs are kept except for the uploads ingested now,
-    whose contribution is replaced. Returns the paths written.
+
+def ingest(spark: SparkSession, uploads: DataFrame, scorer: Scorer, store_dir: str) -> dict[str, str]:
+    """Ingest upload bodies into a store: quarantine, status, contributions and the ledger's change.
+
+    Returns the paths that this run wrote. A run that was stopped has no effect on the ledger and is simply run
+    again. Run one ingestion of a store at a time.
     """
+    runs = _complete_runs(spark, store_dir)
+    run = f"run={len(runs):09d}-{uuid.uuid4().hex}"
+    paths = {name: f"{store_dir}/{name}/{run}" for name in ("rejects", "status", "contributions", "changes")}
     bodies = up.decode_bodies(uploads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         elements = up.decode_elements(bodies)
-        paths = {name: f"{out_dir}/{name}" for name in ("rejects", "status", "contributions", "ledger")}
         write_parquet(up.upload_rejects(bodies, elements), paths["rejects"])
-        write_parquet(up.upload_status(bodies, elements), paths["status"])
-        fresh = contributions(scorer(up.upload_messages(elements)))
-        if previous is not None:
-            ids = bodies.select("upload_id")
-            fresh = previous.join(ids, "upload_id", "left_anti").unionByName(fresh)
-        write_parquet(fresh, paths["contributions"])
+        write_parquet(up.upload_status(bodies), paths["status"])
+        write_parquet(contributions(scorer(up.upload_messages(elements))), paths["contributions"])
     finally:
         bodies.unpersist()
-    write_parquet(merge_deltas(spark.read.parquet(paths["contributions"])), paths["ledger"])
+    change = spark.read.parquet(paths["contributions"])
+    old = _replaced(spark, store_dir, runs, spark.read.parquet(paths["status"]).select("upload_id"))
+    if old is not None:
+        change = change.unionByName(old.select("upload_id", *KEY, (-F.col("amount")).cast(LEDGER_AMOUNT_TYPE).alias("amount"),
+                                               (-F.col("n_messages")).alias("n_messages")))
+    write_parquet(merge_deltas(change).where("amount != 0 or n_messages != 0"), paths["changes"])
     return paths
 
 
+def ingested_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The ledger of a store: the changes of all complete runs, summed per key."""
+    runs = _complete_runs(spark, store_dir)
+    if not runs:
+        raise RuntimeError(f"no complete ingestion in {store_dir}")
+    return merge_deltas(_of_runs(spark, store_dir, "changes", runs)).where("n_messages > 0")
+
+
+def _ingest_all(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+    """The ledger of all uploads, written as a table and read back."""
+    out = new_run_dir(spark, "ingest")
+    ingest(spark, read_table(spark, data_dir, "sms_uploads"), scorer, f"{out}/store")
+    write_parquet(ingested_ledger(spark, f"{out}/store"), f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
+
+
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads under the stand-in model."""
-    out = new_run_dir(spark, "ingest")
-    paths = ingest(spark, read_table(spark, data_dir, "sms_uploads"), stand_in_scorer(spark, data_dir), out)
-    return spark.read.parquet(paths["ledger"])
+    return _ingest_all(spark, data_dir, stand_in_scorer(spark, data_dir))
 
 
 def ingest_uploads_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads scored with a model trained on the corpus and saved."""
-    model_dir, _ = train_and_save(spark, data_dir)
-    scorer = saved_model_scorer(spark, model_dir)
-    out = new_run_dir(spark, "ingest_model")
-    paths = ingest(spark, read_table(spark, data_dir, "sms_uploads"), scorer, out)
-    return spark.read.parquet(paths["ledger"])
+    return _ingest_all(spark, data_dir, saved_model_scorer(spark, train_and_save(spark, data_dir)[0]))
+
+
+def find_resends(uploads: DataFrame) -> DataFrame:
+    """Uploads whose body was sent before: upload_id, received_at and original_id, the first upload of that body.
+
+    Bodies are compared by a 256-bit digest. Originals are told by their own id, so a body that was sent very
+    often is no hot key; only the resends themselves are joined by body.
+    """
+    bodies = uploads.select("upload_id", "received_at", F.sha2("body", 256).alias("_digest"))
+    originals = bodies.groupBy("_digest").agg(F.min(F.struct("received_at", "upload_id")).alias("_first")).select(
+        "_digest", F.col("_first.upload_id").alias("original_id"))
+    others = bodies.join(originals.select(F.col("original_id").alias("upload_id")), "upload_id", "left_anti")
+    return others.join(originals, "_digest").select("upload_id", "received_at", "original_id")
 
 
-def committed_ledger(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The ledger of an ingestion run, refusing a run that did not finish."""
-    if not is_committed(spark, paths["ledger"]):
-        raise RuntimeError(f"ledger at {paths['ledger']} was not completely written")
-    return spark.read.parquet(paths["ledger"])
+def correct_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows that uploads sent again have inflated, with the right and the excess amounts.
+
+    The resends and the whole corrected ledger are written too.
+    """
+    out = new_run_dir(spark, "resends")
+    write_parquet(find_resends(read_table(spark, data_dir, "sms_uploads")), f"{out}/resends")
+    resends = spark.read.parquet(f"{out}/resends").select("upload_id", F.lit(True).alias("_again"))
+    ingest(spark, read_table(spark, data_dir, "sms_uploads"), stand_in_scorer(spark, data_dir), f"{out}/store")
+    rows = _of_runs(spark, f"{out}/store", "contributions", _complete_runs(spark, f"{out}/store")).join(
+        resends, "upload_id", "left")
+    again = F.coalesce("_again", F.lit(False))
+
+    def total(column: str, condition: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast(kind)
+
+    write_parquet(rows.groupBy(*KEY).agg(
+        total("amount", ~again, LEDGER_AMOUNT_TYPE).alias("amount"), total("n_messages", ~again, "long").alias("n_messages"),
+        total("amount", again, LEDGER_AMOUNT_TYPE).alias("excess_amount"),
+        total("n_messages", again, "long").alias("excess_messages")), f"{out}/corrected")
+    return spark.read.parquet(f"{out}/corrected").where("excess_messages > 0")
 
 
 _DECODED = """
@@ -120,13 +184,12 @@ e AS (
   FROM b WHERE reason IS NULL),
 m AS (
   SELECT *, json_type(el) = 'OBJECT'
-            AND coalesce(json_type(el, '$.timestamp') IN ('BIGINT', 'UBIGINT')
-                         AND TRY_CAST(json_extract(el, '$.timestamp') AS BIGINT) IS NOT NULL, false) AS good
+            AND coalesce(regexp_full_match(CAST(json_extract(el, '$.timestamp') AS VARCHAR), '-?[0-9]{1,38}'), false) AS good
   FROM e),
 msgs AS (
   SELECT upload_id, pos, user_id, json_extract_string(el, '$.sender') AS sender,
          json_extract_string(el, '$.content') AS content,
-         timezone('UTC', epoch_ms(CAST(json_extract(el, '$.timestamp') AS BIGINT))) AS ts
+         timezone('UTC', epoch_ms(TRY_CAST(json_extract(el, '$.timestamp') AS BIGINT))) AS ts
   FROM m WHERE good)
 """
 
@@ -201,3 +264,13 @@ SELECT b.upload_id, b.received_at,
 FROM b LEFT JOIN m USING (upload_id)
 GROUP BY b.upload_id, b.received_at, b.body, b.reason
 """
+
+RESENT_SQL = f"""
+WITH {_DECODED}, {_LABELS_OK}, {_SCORED_UPLOADS},
+again AS (
+  SELECT upload_id, row_number() OVER (PARTITION BY body ORDER BY received_at, upload_id) > 1 AS resent FROM sms_uploads)
+SELECT user_id, ts, category, CAST(coalesce(sum(amount) FILTER (NOT resent), 0) AS DECIMAL(28,2)) AS amount,
+       count(*) FILTER (NOT resent) AS n_messages, CAST(sum(amount) FILTER (resent) AS DECIMAL(28,2)) AS excess_amount,
+       count(*) FILTER (resent) AS excess_messages
+FROM scored JOIN again USING (upload_id) GROUP BY user_id, ts, category HAVING count(*) FILTER (resent) > 0
+"""

@@ -19,6 +19,9 @@ INVALID_JSON, NO_USER, NO_MESSAGES, BAD_MESSAGE = "invalid_json", "no_user", "no
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# Integers beyond 64 bits, which no other number gives.
+_LARGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+
 _BODY = "struct<userId:variant,smsData:array<variant>,end:string>"
 # Standard JSON only, and strings of any length.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": "2147483647"}
@@ -42,9 +45,32 @@ def _one_object(body: Column) -> Column:
     return F.when((F.size(both) == 2) & (F.get(both, F.lit(1)).getField("end") == end), F.get(both, F.lit(0)))
 
 
+def _elements_one_by_one(body: Column) -> Column:
+    """The elements of ``smsData`` where reading them together fails because one repeats a key.
+
+    Each element is read on its own, and the last of its repeated keys counts. In such a body only, a string
+    that itself spells an object is read as that object.
+    """
+    texts = F.from_json(body, "struct<smsData:array<string>>", _JSON_OPTIONS)["smsData"]
+    fields = "struct<timestamp:variant,sender:variant,content:variant>"
+    return F.transform(texts, lambda text: F.when(
+        text.startswith("{"), F.to_variant_object(F.from_json(text, fields, _JSON_OPTIONS))
+    ).otherwise(F.parse_json(F.lit("null"))))
+
+
+def _is_message(element: Column) -> Column:
+    """Whether an element is an object with an integer ``timestamp``."""
+    kind = _type_of(element, "$.timestamp")
+    return F.coalesce(F.schema_of_variant(element).startswith("OBJECT")
+                      & (kind.isin(_INTEGER_TYPES) | kind.rlike(_LARGE_INTEGER)), F.lit(False))
+
+
 def decode_bodies(uploads: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per upload: upload_id, received_at, user_id, reason (null when valid), elements."""
-    parsed = uploads.select("upload_id", "received_at", _one_object(F.col(body_col)).alias("_doc"))
+    parsed = uploads.select("upload_id", "received_at", F.col(body_col).alias("_body"),
+                            _one_object(F.col(body_col)).alias("_doc"))
+    elements = F.coalesce("_doc.smsData", F.when(F.col("_doc").isNotNull(), _elements_one_by_one(F.col("_body"))))
+    parsed = parsed.withColumn("_elements", elements)
     has_user = F.coalesce(F.schema_of_variant("_doc.userId") == "STRING", F.lit(False))
     return parsed.select(
         "upload_id",
@@ -53,18 +79,21 @@ def decode_bodies(uploads: DataFrame, body_col: str = "body") -> DataFrame:
         F.when(has_user, F.try_variant_get("_doc.userId", "$", "string")).alias("user_id"),
         F.when(F.col("_doc").isNull(), F.lit(INVALID_JSON))
         .when(~has_user, F.lit(NO_USER))
-        .when(F.col("_doc.smsData").isNull(), F.lit(NO_MESSAGES)).alias("reason"),
-        F.col("_doc.smsData").alias("elements"),
+        .when(F.col("_elements").isNull(), F.lit(NO_MESSAGES)).alias("reason"),
+        F.col("_elements").alias("elements"),
     )
 
 
 def decode_elements(bodies: DataFrame) -> DataFrame:
-    """One row per element of every valid body, with reason ``bad_message`` or null."""
+    """One row per element of every valid body, with reason ``bad_message`` or null.
+
+    A message whose time no timestamp can hold keeps its row, with a null ``ts``.
+    """
     valid = bodies.filter(F.col("reason").isNull())
     exploded = valid.select("upload_id", "received_at", "user_id",
                             F.posexplode("elements").alias("pos", "_e"))
     e = F.col("_e")
-    good = F.schema_of_variant(e).startswith("OBJECT") & _type_of(e, "$.timestamp").isin(_INTEGER_TYPES)
+    good = _is_message(e)
     return exploded.select(
         "upload_id",
         F.col("pos").cast("int").alias("pos"),
@@ -91,22 +120,18 @@ def upload_rejects(bodies: DataFrame, elements: DataFrame) -> DataFrame:
     return body_level.unionByName(element_level)
 
 
-def upload_status(bodies: DataFrame, elements: DataFrame) -> DataFrame:
+def upload_status(bodies: DataFrame) -> DataFrame:
     """Per upload: COMPLETED, or FAILED with the body's reason; message and reject counts."""
-    counts = elements.groupBy("upload_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("n_messages"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-    )
-    return (
-        bodies.select("upload_id", "received_at", "user_id", "reason")
-        .join(counts, "upload_id", "left")
-        .select(
-            "upload_id",
-            "received_at",
-            "user_id",
-            F.when(F.col("reason").isNull(), F.lit("COMPLETED")).otherwise(F.lit("FAILED")).alias("status"),
-            F.col("reason").alias("error"),
-            F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
-            F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"),
-        )
+    is_valid = F.col("reason").isNull()
+    n_elements = F.when(is_valid, F.size("elements")).otherwise(F.lit(0)).cast("long")
+    counted = bodies.withColumn("n_messages", F.when(
+        is_valid, F.size(F.filter("elements", _is_message))).otherwise(F.lit(0)).cast("long"))
+    return counted.select(
+        "upload_id",
+        "received_at",
+        "user_id",
+        F.when(is_valid, F.lit("COMPLETED")).otherwise(F.lit("FAILED")).alias("status"),
+        F.col("reason").alias("error"),
+        "n_messages",
+        (n_elements - F.col("n_messages")).alias("n_rejected"),
     )

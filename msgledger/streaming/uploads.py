@@ -40,7 +40,7 @@ def ledger_batch_writer(scorer: Scorer, out_dir: str) -> Callable[[DataFrame, in
             # Each output of this batch id is overwritten on retry, never appended to.
             write_parquet(up.upload_rejects(bodies, elements), _batch_path(f"{out_dir}/rejects", batch_id),
                           mode="overwrite")
-            write_parquet(up.upload_status(bodies, elements), _batch_path(f"{out_dir}/status", batch_id),
+            write_parquet(up.upload_status(bodies), _batch_path(f"{out_dir}/status", batch_id),
                           mode="overwrite")
             scored = scorer(up.upload_messages(elements))
             delta = scored.groupBy("user_id", "ts", "category").agg(

@@ -114,9 +114,16 @@ def test_text_times_only_exact_form(spark):
 
 
 def test_iso_millis_is_utc_in_any_session_zone(spark):
-    ts = dt.datetime(2024, 8, 27, 15, 39, 38, 818999, tzinfo=dt.timezone.utc)
-    df = spark.createDataFrame([(ts,)], "ts timestamp")
-    assert df.select(utc_iso_millis("ts", "UTC")).first()[0] == "2024-08-27T15:39:38.818Z"
+    # Instants at which New York's clocks skip or repeat an hour, one before 1970, and one with odd microseconds.
+    texts = ["2024-08-27T15:39:38.818999", "2024-03-10T02:30:00.000000", "2024-11-03T05:30:00.007000", "1969-12-31T23:59:59.999000"]
+    times = [(dt.datetime.fromisoformat(f"{t}+00:00"),) for t in texts]
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in spark.createDataFrame(times, "ts timestamp").select(utc_iso_millis("ts")).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == [f"{t[:-3]}Z" for t in texts]
 
 
 def test_money_lines_round_half_up_from_shortest_digits(spark):
@@ -125,3 +132,8 @@ def test_money_lines_round_half_up_from_shortest_digits(spark):
     got = [r[0] for r in df.select(money_line(F.col("v"))).collect()]
     assert got == ["Amount: $1234.50", "Amount: $0.13", "Amount: $1.01", "Amount: $2.68",
                    "Amount: $0.00", "Amount: $10.00"]
+
+
+def test_keywords_are_plain_text(spark):
+    df = spark.createDataFrame([("axb",), ("A.B",)], "content string")
+    assert [r[0] for r in df.select(is_transaction("content", ("a.b",), ignore_case=True)).collect()] == [False, True]

@@ -173,3 +173,19 @@ def test_rejected_label_rows_name_their_reason(spark):
                       for r in lab.rejected_label_rows(labels, lab.validate_labels(labels)).collect())
     assert rejected == [(0, "  ", "blank"), (3, "Card Bill", "conflict"), (3, "card bill", "conflict"),
                         (8, None, "blank"), (11, "transfer", "out_of_range")]
+
+
+def test_window_totals_hold_every_digit(spark):
+    from msgledger.operators.summary import answer_requests
+    # Made-up amounts: small ones after large ones, and numbers that no total can hold.
+    before, inside = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 14)
+    rows = [("a", before, "x", 1000.1), ("a", inside, "x", 1.005), ("b", before, "x", 1e16), ("b", inside, "x", 12.5),
+            ("c", before, "x", float("nan")), ("c", inside, "x", 0.1), ("c", inside, "x", 0.2), ("d", inside, "x", float("inf")),
+            ("d", inside, "y", float("nan")), ("d", inside, "z", -2e30), ("e", inside, "x", None)]
+    ledger = spark.createDataFrame(rows, "user_id string, date timestamp, category string, amount double")
+    asked = spark.createDataFrame([(i, u, "week", dt.datetime(2024, 6, 15)) for i, u in enumerate("abcde")],
+                                  "request_id long, user_id string, timeframe string, requested_at timestamp")
+    got = {r.user_id: r.category_amounts for r in answer_requests(asked, ledger).collect()}
+    assert got["a"] == {"x": 1.005} and got["b"] == {"x": 12.5} and got["e"] == {"x": 0.0}
+    assert abs(got["c"]["x"] - 0.3) < 1e-15
+    assert got["d"]["x"] == float("inf") and got["d"]["y"] != got["d"]["y"] and got["d"]["z"] == -float("inf")

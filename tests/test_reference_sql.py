@@ -59,6 +59,7 @@ CASES = [
     (upload_jobs.upload_rejects, upload_jobs.UPLOAD_REJECTS_SQL),
     (upload_jobs.upload_status, upload_jobs.UPLOAD_STATUS_SQL),
     (upload_jobs.ingest_uploads, upload_jobs.UPLOAD_LEDGER_SQL),
+    (upload_jobs.correct_resent_uploads, upload_jobs.RESENT_SQL),
     (stream_jobs.stream_upload_ledger, upload_jobs.UPLOAD_LEDGER_SQL),
     (stream_jobs.ledger_compaction, upload_jobs.UPLOAD_LEDGER_BY_MONTH_SQL),
     (stream_jobs.stream_score_uploads, upload_jobs.SCORED_UPLOADS_SQL),

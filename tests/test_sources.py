@@ -46,7 +46,7 @@ def test_unnest_and_rejects_account_for_every_element(spark):
                        (4, None): "invalid_json", (5, None): "invalid_json", (11, None): "invalid_json",
                        (6, None): "no_user", (7, None): "no_user", (8, None): "no_user",
                        (9, None): "no_messages", (10, None): "no_messages"}
-    status = {r.upload_id: (r.status, r.error, r.n_messages) for r in up.upload_status(bodies, elements).collect()}
+    status = {r.upload_id: (r.status, r.error, r.n_messages) for r in up.upload_status(bodies).collect()}
     assert status[2] == ("COMPLETED", None, 0) and status[5] == ("FAILED", "invalid_json", 0)
     assert status[3] == ("COMPLETED", None, 1)
 
@@ -69,6 +69,23 @@ def test_one_bad_upload_leaves_the_others(spark):
                                             (4, 0, "a", 5, len(long))]
 
 
+def test_an_odd_element_spoils_only_itself(spark):
+    # Made-up bodies: an element that repeats a key, nested or not, among others; a time beyond 64 bits.
+    bodies = ['{"userId": "a", "smsData": [{"timestamp": 1, "x": 1, "x": 2}, 7, "text", null, {"timestamp": 2, "content": "ok"}, '
+              '{"timestamp": {"a": 1, "a": 2}}, {"timestamp": "3"}, {"timestamp": 4, "sender": "s", "y": {"b": 1, "b": 2}}]}',
+              '{"userId": "a", "smsData": [{"timestamp": 12345678901234567890}, {"timestamp": 1.5}, {"timestamp": 1e30}]}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "upload_id long, body string").withColumn(
+        "received_at", F.lit(dt.datetime(2024, 1, 1)))
+    decoded = up.decode_bodies(df)
+    elements = up.decode_elements(decoded)
+    messages = up.upload_messages(elements).select("upload_id", "pos", F.unix_millis("ts"), "sender", "content").collect()
+    assert sorted(map(tuple, messages)) == [(0, 0, 1, None, None), (0, 4, 2, None, "ok"), (0, 7, 4, "s", None),
+                                            (1, 0, None, None, None)]
+    assert [(r.pos, r.reason) for r in up.upload_rejects(decoded, elements).orderBy("upload_id", "pos").collect()] == [
+        (pos, up.BAD_MESSAGE) for pos in (1, 2, 3, 5, 6, 1, 2)]
+    assert [(r.n_messages, r.n_rejected) for r in up.upload_status(decoded).orderBy("upload_id").collect()] == [(3, 5), (1, 2)]
+
+
 def _tricky_rows():
     # Made-up corpus rows holding every character class the dialect must keep.
     return [("2024-01-01 10:00:00", " AX-BANK ", 'Paid Rs 5, "thanks"\nline two\r\n\tend  '),

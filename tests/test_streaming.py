@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from msgledger.operators import summary as summ
 from msgledger.plans import stream_jobs
-from msgledger.plans.upload_jobs import ingest, stand_in_scorer
+from msgledger.plans.upload_jobs import ingest, ingested_ledger, stand_in_scorer
 from msgledger.sources.tables import read_table, stream_source
 from msgledger.streaming import requests as rq
 from msgledger.streaming import uploads as us
@@ -39,8 +39,8 @@ def test_stream_ledger_survives_restart(spark, sf_small, scratch):
     between = us.merged_ledger(spark, f"{base}/out").count()
     _write_parts(uploads, "upload_id", f"{base}/in", [2, 3])
     us.run_until_caught_up(_file_stream(spark, f"{base}/in", us.UPLOAD_SCHEMA), step, f"{base}/cp")
-    batch_paths = ingest(spark, uploads, scorer, f"{base}/batch")
-    expected = rows_of(spark.read.parquet(batch_paths["ledger"]))
+    ingest(spark, uploads, scorer, f"{base}/batch")
+    expected = rows_of(ingested_ledger(spark, f"{base}/batch"))
     assert 0 < between < len(expected)
     assert rows_of(us.merged_ledger(spark, f"{base}/out")) == expected
     compacted = us.compact(spark, f"{base}/out", f"{base}/compacted")
@@ -63,11 +63,35 @@ def test_ingest_rerun_replaces_contribution(spark, sf_small, scratch):
     uploads = read_table(spark, sf_small, "sms_uploads")
     scorer = stand_in_scorer(spark, sf_small)
     half = uploads.filter(F.pmod(F.col("upload_id"), F.lit(2)) == 0)
-    first = ingest(spark, half, scorer, f"{base}/1")
-    # The second run covers every upload, half of them again: their contribution is replaced.
-    second = ingest(spark, uploads, scorer, f"{base}/2", previous=spark.read.parquet(first["contributions"]))
-    whole = ingest(spark, uploads, scorer, f"{base}/3")
-    assert rows_of(spark.read.parquet(second["ledger"])) == rows_of(spark.read.parquet(whole["ledger"]))
+    # Half of the uploads come first with other bodies, then with their own: their contribution is replaced.
+    shifted = half.withColumn("upload_id", F.col("upload_id") + 1).join(half.select("upload_id"), "upload_id", "left_anti")
+    ingest(spark, shifted.unionByName(half), scorer, f"{base}/parts")
+    ingest(spark, uploads, scorer, f"{base}/parts")
+    ingest(spark, shifted.join(uploads, "upload_id", "left_semi"), scorer, f"{base}/parts")
+    last = ingest(spark, uploads.limit(50), scorer, f"{base}/parts")
+    # A small run writes its own uploads only.
+    assert spark.read.parquet(last["contributions"]).select("upload_id").distinct().count() <= 50
+    ingest(spark, uploads, scorer, f"{base}/parts")
+    extra = shifted.join(uploads, "upload_id", "left_anti")
+    ingest(spark, uploads.unionByName(extra), scorer, f"{base}/whole")
+    assert rows_of(ingested_ledger(spark, f"{base}/parts")) == rows_of(ingested_ledger(spark, f"{base}/whole"))
+
+
+def test_a_stopped_ingest_counts_once(spark, sf_small, scratch):
+    base = f"{scratch}/stopped-{uuid.uuid4().hex}"
+    uploads, scorer = read_table(spark, sf_small, "sms_uploads"), stand_in_scorer(spark, sf_small)
+
+    def broken(messages):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        ingest(spark, uploads, broken, base)
+    with pytest.raises(RuntimeError):
+        ingested_ledger(spark, base)
+    ingest(spark, uploads, scorer, base)
+    once = rows_of(ingested_ledger(spark, base))
+    change = spark.read.parquet(ingest(spark, uploads, scorer, base)["changes"])
+    assert change.count() == 0 and rows_of(ingested_ledger(spark, base)) == once
 
 
 def test_request_stream_equals_batch_after_restart(spark, sf_small, scratch):
