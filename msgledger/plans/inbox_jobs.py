@@ -45,8 +45,10 @@ def decode_inbox_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inbox(spark, data_dir).select("sms_id", from_epoch_ms("date_ms").alias("ts"))
 
 
-def _scored(spark: SparkSession, data_dir: str, only_transactions: bool = False) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, only_transactions: bool = False, first: int | None = None) -> DataFrame:
     inbox = _inbox(spark, data_dir).withColumn("ts", from_epoch_ms("date_ms"))
+    if first is not None:
+        inbox = preview(inbox, "sms_id", first)
     return score_stand_in(inbox, label_lookup(spark, data_dir), content_col="body",
                           only_transactions=only_transactions)
 
@@ -64,9 +66,9 @@ def score_transactions_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_scored(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n scored messages with the smallest sms_id, for checking by eye."""
-    scored = _scored(spark, data_dir).select(
+    # The messages are chosen first, so only they are scored.
+    return _scored(spark, data_dir, first=n).select(
         "sms_id", F.col("body").alias("content"), "amount", "cluster", "category")
-    return preview(scored, "sms_id", n)
 
 
 def scored_results_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from msgledger.operators.ledger import KEY, LEDGER_AMOUNT_TYPE, merge_deltas, write_parquet
 from msgledger.operators.scoring import Scorer, saved_model_scorer, score_fixed_centres
 from msgledger.plans.inbox_jobs import label_lookup
-from msgledger.plans.model_jobs import train_and_save
+from msgledger.plans.model_jobs import retrain, train_and_save
 from msgledger.sources import uploads as up
 from msgledger.sources.tables import read_table
 from msgledger.workspace import is_committed, list_dirs, new_run_dir
@@ -169,6 +169,28 @@ def correct_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/corrected").where("excess_messages > 0")
 
 
+def recategorise_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of all uploads under a retrained model, beside the amounts that each category had before.
+
+    The new ledger is a table of its own, so the old one stays readable until it is complete.
+    """
+    old_dir, new_dir = retrain(spark, data_dir)
+    messages = up.upload_messages(_decoded(spark, data_dir)[1]).select(*KEY[:2], "sender", "content")
+    old = saved_model_scorer(spark, old_dir)(messages).withColumnRenamed("category", "_old").drop("cluster", "amount")
+    both = saved_model_scorer(spark, new_dir)(old)
+    zero, nothing, one = F.lit(0).cast("long"), F.lit(0).cast("decimal(18,2)"), F.lit(1).cast("long")
+    # Each message counts once under its new category and once under its old one.
+    sides = F.array(
+        F.struct("category", F.col("amount").alias("new"), one.alias("n_new"), nothing.alias("old"), zero.alias("n_old")),
+        F.struct(F.col("_old").alias("category"), nothing.alias("new"), zero.alias("n_new"), F.col("amount").alias("old"), one.alias("n_old")))
+    moved = both.select("user_id", "ts", F.explode(sides).alias("_s")).select("user_id", "ts", "_s.*").groupBy(*KEY).agg(
+        F.sum("new").cast(LEDGER_AMOUNT_TYPE).alias("amount"), F.sum("n_new").alias("n_messages"),
+        F.sum("old").cast(LEDGER_AMOUNT_TYPE).alias("old_amount"), F.sum("n_old").alias("old_messages"))
+    path = f"{new_run_dir(spark, 'recategorised')}/ledger"
+    write_parquet(moved, path)
+    return spark.read.parquet(path)
+
+
 _DECODED = """
 b AS (
   SELECT upload_id, received_at, body,
