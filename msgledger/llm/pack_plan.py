@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass, field, replace
 
+#: Room, as a share of a sequence, that may stay empty in a pattern.
+PADDING = 0.01
+
 
 @dataclass(frozen=True)
 class Slot:
-    """Ends of ``length`` tokens from rank ``first`` on; each gives ``size`` tokens from ``start``."""
+    """Ends of ``length`` tokens from rank ``first`` on."""
 
     length: int
     first: int
-    start: int
-    size: int
 
 
 @dataclass
@@ -28,7 +29,7 @@ class Pattern:
 
     @property
     def used(self) -> int:
-        return sum(slot.size for slot in self.slots)
+        return sum(slot.length for slot in self.slots)
 
     def split(self, count: int) -> tuple[Pattern, Pattern | None]:
         """The first ``count`` sequences, and the others."""
@@ -38,77 +39,56 @@ class Pattern:
         return Pattern(count, list(self.slots)), Pattern(self.count - count, later)
 
 
-class _Open:
-    """Patterns that still have room, by tokens used."""
-
-    def __init__(self):
-        self.by_used: dict[int, list[Pattern]] = defaultdict(list)
-
-    def add(self, pattern: Pattern | None) -> None:
-        if pattern and pattern.slots:
-            self.by_used[pattern.used].append(pattern)
+@dataclass(frozen=True)
+class Run:
+    """``count`` ends of ``length`` tokens from rank ``first`` on: one at token ``at``, each other ``step`` further."""
 
-    def take(self, choose) -> Pattern:
-        used = choose(self.by_used)
-        pattern = self.by_used[used].pop()
-        if not self.by_used[used]:
-            del self.by_used[used]
-        return pattern
+    length: int
+    first: int
+    count: int
+    at: int
+    step: int
 
 
-def _shortest_pack_first(histogram: dict[int, int], capacity: int) -> tuple[list[Pattern], _Open]:
-    full, waiting = [], _Open()
+def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[Pattern]:
+    """Ends go longest first, each into the emptiest sequence if it has room, else into a new one."""
+    waiting: dict[int, list[Pattern]] = defaultdict(list)
     for length in sorted(histogram, reverse=True):
         rank, left = 0, histogram[length]
         while left:
-            if waiting.by_used and min(waiting.by_used) + length <= capacity:
-                pattern = waiting.take(min)
+            used = min(waiting, default=capacity)
+            if used + length <= capacity:
+                pattern = waiting[used].pop()
                 pattern, rest = pattern.split(min(left, pattern.count))
-                waiting.add(rest)
+                if rest:
+                    waiting[used].append(rest)
+                elif not waiting[used]:
+                    del waiting[used]
             else:
                 pattern = Pattern(left)
-            pattern.slots.append(Slot(length, rank, 0, length))
+            pattern.slots.append(Slot(length, rank))
             rank, left = rank + pattern.count, left - pattern.count
-            full.append(pattern) if pattern.used == capacity else waiting.add(pattern)
-    return full, waiting
-
-
-def _move(giver: Pattern, taker: Pattern, tokens: int) -> None:
-    """Up to ``tokens`` tokens from the end of each ``giver`` sequence to a ``taker`` sequence."""
-    while tokens and giver.slots:
-        slot = giver.slots.pop()
-        size = min(tokens, slot.size)
-        if size < slot.size:
-            giver.slots.append(replace(slot, size=slot.size - size))
-        taker.slots.append(replace(slot, start=slot.start + slot.size - size, size=size))
-        tokens -= size
+            waiting[pattern.used].append(pattern)
+    return [pattern for patterns in waiting.values() for pattern in patterns]
 
 
-def plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold every end: all full, but for one sequence at most.
+def plan(histogram: dict[int, int], capacity: int) -> list[Run]:
+    """Where every end goes, in tokens from the start of the first sequence.
 
-    Ends go longest first, each into the emptiest sequence that has room. What room is left is then
-    filled by cutting up the emptiest sequences.
+    Ends of patterns that leave much room, as many ends of one awkward length do, are laid end to end instead,
+    and cut where a sequence is full.
     """
-    full, waiting = _shortest_pack_first(histogram, capacity)
-    while waiting.by_used:
-        taker = waiting.take(max)
-        gap = capacity - taker.used
-        # One sequence in so many can fill up the others of its own pattern, however many there are.
-        own = taker.count // (taker.used // gap + 1)
-        if waiting.by_used and waiting.by_used[min(waiting.by_used)][-1].count >= own:
-            giver = waiting.take(min)
-        elif taker.count > 1:
-            giver, taker = taker.split(max(1, own))
-        else:
-            return [*full, taker]
-        while taker and giver.slots:
-            count = min(giver.count, taker.count)
-            giver, more = giver.split(count)
-            waiting.add(more)
-            filled, taker = taker.split(count)
-            _move(giver, filled, gap)
-            full.append(filled) if filled.used == capacity else waiting.add(filled)
-        waiting.add(giver)
-        waiting.add(taker)
-    return full
+    runs, at, loose = [], 0, []
+    for pattern in shortest_pack_first(histogram, capacity):
+        if capacity - pattern.used > PADDING * capacity:
+            loose += [(slot, pattern.count) for slot in pattern.slots]
+            continue
+        offset = 0
+        for slot in pattern.slots:
+            runs.append(Run(slot.length, slot.first, pattern.count, at + offset, capacity))
+            offset += slot.length
+        at += pattern.count * capacity
+    for slot, count in loose:
+        runs.append(Run(slot.length, slot.first, count, at, slot.length))
+        at += count * slot.length
+    return runs

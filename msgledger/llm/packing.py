@@ -66,19 +66,10 @@ def _widen(stored: bytes) -> np.ndarray:
     return np.frombuffer(stored, f"<u{stored[0]}", offset=1).astype("<u4")
 
 
-def _slots(spark: SparkSession, histogram: dict[int, int], capacity: int) -> DataFrame:
-    """The plan's slots as rows; their number depends on ``capacity`` only."""
-    rows, sequence = [], 0
-    for pattern in plan(histogram, capacity):
-        offset = 0
-        for slot in pattern.slots:
-            rows.append((slot.length, slot.first, slot.first + pattern.count, slot.start, slot.size,
-                         sequence, offset))
-            offset += slot.size
-        sequence += pattern.count
-    return spark.createDataFrame(
-        rows, "slot_length int, first long, beyond long, slot_start int, size int, "
-              "first_sequence long, offset long")
+def _runs(spark: SparkSession, histogram: dict[int, int], capacity: int) -> DataFrame:
+    """The plan as rows; their number depends on ``capacity`` only."""
+    rows = [(run.length, run.first, run.first + run.count, run.at, run.step) for run in plan(histogram, capacity)]
+    return spark.createDataFrame(rows, "run_length int, first long, beyond long, at long, step long")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -89,7 +80,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
     ``sequence_id``, ``offset`` (place in the sequence), and ``ids`` (little-endian 32-bit, binary).
     Each document ends with ``end_id``. A document's whole sequences stand alone; its tail is packed
     with others, shortest pack first over the histogram of tail lengths, and joined back to the plan
-    by rank. All sequences are full but one.
+    by rank. Sequences have little padding: at most one in a hundred ids, but for the last one.
 
     Null and empty texts give the end id alone. Repeated rows are packed once each, an empty table
     gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
@@ -104,18 +95,23 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     histogram = {row.tail_length: row.n
                  for row in counts.groupBy("tail_length").agg(F.sum("n").alias("n")).collect()}
-    slots = F.broadcast(_slots(docs.sparkSession, histogram, capacity))
-    rank = F.col("before") + F.col("tail_rank")
-    tail_pieces = (
-        tails.join(shards, ["shard", "tail_length"]).withColumn("rank", rank)
-        .join(slots, (F.col("tail_length") == F.col("slot_length"))
+    runs = F.broadcast(_runs(docs.sparkSession, histogram, capacity))
+    placed = (
+        tails.join(shards, ["shard", "tail_length"]).withColumn("rank", F.col("before") + F.col("tail_rank"))
+        .join(runs, (F.col("tail_length") == F.col("run_length"))
               & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("beyond")))
-        .select("doc_id", "doc_tokens", F.col("tail").alias("stored"),
-                F.col("slot_start").cast("long").alias("at"), F.col("size").cast("long"),
-                (F.col("doc_tokens") - F.col("tail_length") + F.col("slot_start")).alias("start"),
-                # Packed sequences have even numbers, whole ones odd numbers.
-                ((F.col("first_sequence") + F.col("rank") - F.col("first")) * 2).alias("sequence_id"),
-                "offset"))
+        .withColumn("place", F.col("at") + (F.col("rank") - F.col("first")) * F.col("step"))
+        .withColumn("room", capacity - F.col("place") % capacity))
+    # A tail that is longer than the room left goes on in the next sequence.
+    parts = F.array(F.struct(F.lit(0).cast("long").alias("at"), F.least("room", "tail_length").alias("size")),
+                    F.struct(F.col("room").alias("at"), (F.col("tail_length") - F.col("room")).alias("size")))
+    tail_pieces = placed.select(
+        "doc_id", "doc_tokens", "tail", "tail_length", "place", F.explode(parts).alias("part")).where("part.size > 0").select(
+        "doc_id", "doc_tokens", F.col("tail").alias("stored"), "part.at", "part.size",
+        (F.col("doc_tokens") - F.col("tail_length") + F.col("part.at")).alias("start"),
+        # Packed sequences have even numbers, whole ones odd numbers.
+        (F.floor((F.col("place") + F.col("part.at")) / capacity) * 2).alias("sequence_id"),
+        ((F.col("place") + F.col("part.at")) % capacity).alias("offset"))
     piece = F.explode(F.sequence(F.lit(0).cast("long"),
                                  F.floor(F.col("doc_tokens") / capacity) - 1))
     whole_pieces = (

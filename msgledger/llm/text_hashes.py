@@ -85,6 +85,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Wo
     return Words(run_hashes(byte_sums(data), starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
+def spelling_hashes(data: np.ndarray, words: Words) -> np.ndarray:
+    """Hashes of the words from a random number for each byte at each place of a word.
+
+    Unlike sums with powers of a number, these have no regular strings that always collide.
+    """
+    if not len(words.starts):
+        return np.empty(0, np.uint64)
+    lengths = words.ends - words.starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    letters = data[place + np.repeat(words.starts, lengths)]
+    drawn = mix(_BYTE_VALUES[letters] ^ ((place + 1).astype(np.uint64) * np.uint64(_ODD)))
+    return mix(np.add.reduceat(drawn, first) + lengths.astype(np.uint64))
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """``data`` with A-Z folded to a-z."""
     fold = np.arange(256, dtype=np.uint8)
