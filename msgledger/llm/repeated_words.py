@@ -7,6 +7,7 @@ run of twice its length repeat, so only those are extended and compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.llm.arrow_rows import small_slices
-from msgledger.llm.storage import write_once
-from msgledger.llm.text_hashes import NOT_SPACE, Words, find_words, sliding, text_bytes, window_hashes
+from msgledger.llm.storage import discard, write_once
+from msgledger.llm.text_hashes import (NOT_SPACE, Words, find_words, mix, sliding, spelling_hashes, text_bytes,
+                                       window_hashes)
 
 WINDOW_WORDS = 20
 
 
 def _words(texts: pa.Array) -> Words:
-    return find_words(*text_bytes(texts), NOT_SPACE)
+    data, offsets = text_bytes(texts)
+    words = find_words(data, offsets, NOT_SPACE)
+    return replace(words, hashes=spelling_hashes(data, words))
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +67,8 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         if not len(whole):
             continue
         hashes, _ = window_hashes(words, size)
+        # A second hash with other numbers: 96 bits tell all windows of a very large corpus apart.
+        checks, _ = window_hashes(replace(words, hashes=mix(words.hashes + np.uint64(1))), size)
         keep = np.zeros(len(whole), bool)
         for i, halves in enumerate(part["halves"]):
             a, b = words.first[i], min(words.first[i + 1], len(whole))
@@ -72,8 +78,9 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         rows = pa.array(text)
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"].take(rows), part["_row"].take(rows),
-             pa.array((at - words.first[text]).astype(np.int32)), pa.array(hashes[at].view(np.int64))],
-            names=["doc_id", "_row", "start", "window"])
+             pa.array((at - words.first[text]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
+             pa.array((checks[at] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+            names=["doc_id", "_row", "start", "window", "check"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -136,10 +143,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     candidates = anchors.join(repeated, "half").groupBy("_row").agg(F.collect_list("half").alias("halves"))
     windows = write_once(searched.join(candidates, "_row").select("_row", "doc_id", "text", "halves").mapInArrow(
         lambda batches: _whole_windows(batches, size),
-        "doc_id long, _row long, start int, window long"), "whole_windows")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "_row", "start")).alias("first"),
-                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = (windows.join(first, "window").where("_row != first._row or start != first.start")
+        "doc_id long, _row long, start int, window long, check int"), "whole_windows")
+    discard(anchors)
+    first = windows.groupBy("window", "check").agg(F.min(F.struct("doc_id", "_row", "start")).alias("first"),
+                                                   F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = (windows.join(first, ["window", "check"]).where("_row != first._row or start != first.start")
              .groupBy("_row").agg(F.collect_list("start").alias("_starts")))
     marked = rows.join(copies, "_row", "left").join(later, "_row", "left").withColumn(
         "_is_copy", F.coalesce("_is_copy", F.lit(False)))

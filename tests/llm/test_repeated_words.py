@@ -31,6 +31,15 @@ def test_matches_plain_search(spark):
     assert found == _expected(docs, 20)
 
 
+def test_words_of_regular_letters_are_told_apart(spark):
+    # Two words of 1,024 letters in which every power of an odd number cancels out modulo 2 ** 64.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    shared = " ".join(f"w{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"{shared} {word}"), (2, f"{shared} {other}"), (3, f"{shared} {word}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
 def test_empty_table_and_other_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_words string, start int")
     assert remove_repeats(empty).collect() == []
