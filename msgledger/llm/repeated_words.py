@@ -67,7 +67,7 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         if not len(whole):
             continue
         hashes, _ = window_hashes(words, size)
-        # A second hash with other numbers: 96 bits tell all windows of a very large corpus apart.
+        # 16 bits of a second hash, kept beside the place: with them, different windows are told apart.
         checks, _ = window_hashes(replace(words, hashes=mix(words.hashes + np.uint64(1))), size)
         keep = np.zeros(len(whole), bool)
         for i, halves in enumerate(part["halves"]):
@@ -78,9 +78,9 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         rows = pa.array(text)
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"].take(rows), part["_row"].take(rows),
-             pa.array((at - words.first[text]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
-             pa.array((checks[at] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-            names=["doc_id", "_row", "start", "window", "check"])
+             pa.array((at - words.first[text] << 16) + (checks[at] >> np.uint64(48)).astype(np.int64)),
+             pa.array(hashes[at].view(np.int64))],
+            names=["doc_id", "_row", "place", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -143,12 +143,13 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     candidates = anchors.join(repeated, "half").groupBy("_row").agg(F.collect_list("half").alias("halves"))
     windows = write_once(searched.join(candidates, "_row").select("_row", "doc_id", "text", "halves").mapInArrow(
         lambda batches: _whole_windows(batches, size),
-        "doc_id long, _row long, start int, window long, check int"), "whole_windows")
+        "doc_id long, _row long, place long, window long"), "whole_windows")
     discard(anchors)
-    first = windows.groupBy("window", "check").agg(F.min(F.struct("doc_id", "_row", "start")).alias("first"),
-                                                   F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = (windows.join(first, ["window", "check"]).where("_row != first._row or start != first.start")
-             .groupBy("_row").agg(F.collect_list("start").alias("_starts")))
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "_row", "place")).alias("first"),
+                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = (windows.join(first, "window").where("_row != first._row or place != first.place")
+             .where("place % 65536 = first.place % 65536")
+             .groupBy("_row").agg(F.collect_list((F.shiftright("place", 16)).cast("int")).alias("_starts")))
     marked = rows.join(copies, "_row", "left").join(later, "_row", "left").withColumn(
         "_is_copy", F.coalesce("_is_copy", F.lit(False)))
     out = marked.drop("_row", "_is_copy", "_starts").withColumns(
