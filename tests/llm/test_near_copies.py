@@ -47,3 +47,24 @@ def test_repeats_of_a_line_do_not_hide_copies(spark):
 
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string, band int")).collect() == []
+
+
+def test_copies_changed_in_different_places(spark):
+    """Most copies are alike only through those that were changed least; a common line links nothing."""
+    rng = random.Random(8)
+    base = [f"word{n}" for n in range(150)]
+    line = "this line stands at the end of very many texts"
+    docs = []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randrange(9)):
+            copy[at] = f"new{i}x{at}"
+        docs.append((i, " ".join(copy)))
+    docs += [(i, " ".join(f"other{i}x{n}" for n in range(8)) + " " + line) for i in range(60, 120)]
+    group = {i: i for i, _ in docs}
+    alike = [(i, j) for i, a in docs for j, b in docs if i < j and _alike(a, b)]
+    for _ in range(10):
+        for i, j in alike:
+            group[i] = group[j] = min(group[i], group[j])
+    got = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.group_id for r in got} == group
