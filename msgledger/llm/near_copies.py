@@ -24,7 +24,7 @@ PLACES = BANDS * BAND_ROWS
 SKETCH_BITS = 4
 SKETCH = [f"sketch_{i}" for i in range(2 * SKETCH_BITS)]
 #: Counters that tell common shingles from rare ones.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,7 +174,8 @@ def _verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity:
         (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
         & (F.bit_count(differing[0]) + F.bit_count(differing[1]) <= _most_differences(similarity))
     ).select("a", "b"), "candidate_pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
+    # Written, so that its true size decides whether the texts have to be shuffled.
+    involved = write_once(pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct(), "involved_texts")
     sets = write_once(texts.join(involved, "_row", "left_semi").select("_row", "text").mapInArrow(
         _sets, "_row long, shingles array<long>"), "shingle_sets")
     left = sets.select(F.col("_row").alias("a"), F.col("shingles").alias("of_a"))
@@ -182,7 +183,7 @@ def _verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity:
     both = F.size(F.array_intersect("of_a", "of_b"))
     links = write_once(pairs.join(left, "a").join(right, "b").where(
         both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"), "links")
-    discard(pairs, sets)
+    discard(pairs, involved, sets)
     return links
 
 
@@ -203,9 +204,9 @@ def _shared_rare_shingles(bands: DataFrame, found: DataFrame, texts: DataFrame,
     open_rows = write_once(grouped.join(several, "band", "left_semi").select("_row", "root").distinct(), "open_texts")
     open_texts = texts.join(open_rows, "_row").select("_row", "root", "text")
     commonness = np.zeros(COUNTERS, np.int64)
-    for counter, n in (open_texts.select("text").mapInArrow(_count_shingles, "counter long, n long")
-                       .groupBy("counter").agg(F.sum("n")).collect()):  # one row a counter at most
-        commonness[counter] = n
+    counted = (open_texts.select("text").mapInArrow(_count_shingles, "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())  # one row a counter at most
+    commonness[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     rare = write_once(open_texts.mapInArrow(_rare_shingles(commonness, similarity),
                                             "_row long, root long, shingle long, place long, n long"), "rare_shingles")
     hubs = (rare.groupBy("shingle").agg(F.min(F.struct("place", "_row", "root")).alias("hub"),
@@ -269,9 +270,9 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         "_row": F.monotonically_increasing_id()}), "numbered_texts")
     worded = rows.where(F.col("text").rlike(r"[A-Za-z0-9]|[^\x00-\x7F]"))
     hashed = worded.select("_row", F.sha2(F.col("text").cast("binary"), 256).alias("text_hash"))
-    members = write_once(hashed.join(hashed.groupBy("text_hash").agg(F.min("_row").alias("node")), "text_hash")
-                         .select("_row", "node"), "text_classes")
-    texts = worded.select("_row", "text").join(members.where("_row = node"), "_row", "left_semi")
+    copies = write_once(hashed.join(hashed.groupBy("text_hash").agg(F.min("_row").alias("node")), "text_hash")
+                        .where("_row != node").select("_row", "node"), "exact_copies")
+    texts = worded.select("_row", "text").join(copies, "_row", "left_anti")
     signed = write_once(texts.mapInArrow(_sign, "_row long, n_shingles long, bands array<long>, " + ", ".join(
         f"{c} long" for c in SKETCH)), "signatures")
     bands = signed.select("_row", F.explode("bands").alias("band"))
@@ -289,6 +290,7 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     last_links = _verified(left, signed, texts, similarity)
     found = roots(found.unionByName(last_links))
     discard(signed, bands, links, rare, hub_links, left, last_links)
+    members = worded.select("_row").join(copies, "_row", "left").withColumn("node", F.coalesce("node", "_row"))
     classes = (members.join(found.select(F.col("a").alias("node"), "b"), "node", "left")
                .select("_row", F.coalesce("b", "node").alias("root")))
     firsts = (rows.select("_row", "doc_id").join(classes, "_row").groupBy("root")
