@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,13 +124,14 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counters[used])], names=["counter", "n"])
 
 
-def _rare_shingles(commonness: np.ndarray, similarity: float):
+def _rare_shingles(counters: Broadcast, similarity: float):
     """Each text's rarest shingles, as many as two sets this alike can't both lack in common.
 
     Of two sets ordered alike, of which each holds ``similarity`` of the other, the first
     ``n - ceil(similarity * n) + 1`` members of each have one in common.
     """
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        commonness = counters.value
         for part in small_slices(batches):
             text, hashes, _ = _shingles(part["text"])
             order = np.lexsort((hashes, commonness[(hashes % np.uint64(COUNTERS)).astype(np.int64)], text))
@@ -207,7 +209,8 @@ def _shared_rare_shingles(bands: DataFrame, found: DataFrame, texts: DataFrame,
     counted = (open_texts.select("text").mapInArrow(_count_shingles, "counter long, n long")
                .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())  # one row a counter at most
     commonness[counted["counter"].to_numpy()] = counted["n"].to_numpy()
-    rare = write_once(open_texts.mapInArrow(_rare_shingles(commonness, similarity),
+    counters = texts.sparkSession.sparkContext.broadcast(commonness)
+    rare = write_once(open_texts.mapInArrow(_rare_shingles(counters, similarity),
                                             "_row long, root long, shingle long, place long, n long"), "rare_shingles")
     hubs = (rare.groupBy("shingle").agg(F.min(F.struct("place", "_row", "root")).alias("hub"),
                                         F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1").drop("n_texts"))
