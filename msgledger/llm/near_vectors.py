@@ -21,8 +21,8 @@ from msgledger.llm.text_hashes import mix
 
 SIMILARITY = 0.98
 TABLES, PROBES = 5, 12
-#: Lattice steps per unit of length after projection.
-SCALE = 12.0
+#: Lattice steps per unit of distance between vectors, in each direction of a projection.
+SCALE = 1.5
 
 
 @lru_cache(maxsize=1)
@@ -65,7 +65,7 @@ def cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(11)
     own, near = [], []
     for table in range(TABLES):
-        points = units @ (rng.standard_normal((units.shape[1], 8)) * SCALE / np.sqrt(units.shape[1])) + rng.random(8)
+        points = units @ (rng.standard_normal((units.shape[1], 8)) * SCALE) + rng.random(8)
         cell = decode(points)
         closest = np.argpartition(-(points - cell) @ neighbours().T, PROBES, axis=1)[:, :PROBES]
         own.append(_key(cell, table))
