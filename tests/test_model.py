@@ -102,6 +102,22 @@ def test_distance_column_is_euclidean(spark, sf_small):
         assert abs(r.d - np.linalg.norm(r[mdl.FEATURES].toArray() - centres[r.cluster])) < 1e-6 * max(1.0, r.d)
 
 
+def test_training_rows_get_their_clusters_without_new_vectors(spark, scratch):
+    # Made-up messages in two amount bands.
+    rows = spark.createDataFrame([("S", f"Paid Rs {base + i}", i) for base in (100, 90_000) for i in range(30)],
+                                 "sender string, content string, n int")
+    path = f"{scratch}/model-{uuid.uuid4().hex}"
+    with mdl.trained(rows, path, k=2) as (model_id, clustered):
+        got = sorted(map(tuple, clustered.select("content", "n", "cluster").collect()))
+    model, loaded_id = mdl.load(spark, path)
+    assert loaded_id == model_id
+    assert got == sorted(map(tuple, mdl.assign(model, rows).select("content", "n", "cluster").collect()))
+    # Vectors are enough: neither text nor sender is read again.
+    with mdl.with_vectors(model, rows) as vectors:
+        again = mdl.assign(model, vectors.select("n", mdl.FEATURES))
+        assert again.columns == ["n", "cluster"] and again.where("cluster is null").count() == 0
+
+
 def test_opt_in_layouts_train_and_score(spark, sf_small):
     rows = _train_rows(spark, sf_small)
     for scaling, tokens in ((mdl.BALANCED, mdl.WORDS), (mdl.UNSCALED, mdl.SEPARATORS)):

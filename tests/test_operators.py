@@ -166,6 +166,17 @@ def test_vocabulary_cap_keeps_most_frequent_then_term_order(spark):
     assert capped == {"a": 0, "q": 1, "b": 2}
 
 
+def test_vocabulary_leaves_stop_words_out_and_counts_the_rest_alike(spark):
+    from msgledger.functions.text import ENGLISH_STOP_WORDS, without_stop_words
+    from msgledger.operators.features import fit_vocabulary
+    docs = spark.createDataFrame([(["the", "a", "rs", "rs"],), (["The", "the", "rs", "bank"],), (["bank"],), ([],), (None,)],
+                                 "terms array<string>")
+    got = fit_vocabulary(docs, stop_words=ENGLISH_STOP_WORDS)
+    assert {r.term: (r.doc_freq, r.total_count) for r in got.collect()} == {"rs": (2, 3), "bank": (2, 2)}
+    before = fit_vocabulary(docs.select(without_stop_words("terms").alias("terms")))
+    assert sorted(got.collect()) == sorted(before.collect())
+
+
 def test_rejected_label_rows_name_their_reason(spark):
     rows = [(0, "groceries"), (0, "  "), (3, "card bill"), (3, "Card Bill"), (8, None), (11, "transfer")]
     labels = spark.createDataFrame(rows, "cluster int, label string")
