@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgledger.llm.arrow_rows import small_slices
@@ -69,8 +69,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             names=["_row", "half", "around", "n"])
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Windows whose anchor is among the row's ``halves``."""
+def _edge_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of at most ``size`` windows that share an anchor among the row's ``halves``, with the bytes they span."""
     for part in small_slices(batches):
         data, offsets = text_bytes(part["text"])
         found = _find_anchors(data, offsets, size)
@@ -81,10 +81,35 @@ def _window_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             a, b = offsets[i], min(offsets[i + 1], len(keep))
             keep[a:b] = np.isin(found.smallest[a:b], halves.values.to_numpy().view(np.uint64))
         at = np.flatnonzero(keep & found.whole)
-        text = np.searchsorted(offsets, at, side="right") - 1
+        if not len(at):
+            continue
+        anchor = found.smallest[at]
+        first = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (anchor[1:] != anchor[:-1])))
+        nth = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+        first = np.flatnonzero(nth % size == 0)
+        low, high = at[first], at[np.append(first[1:], len(at)) - 1] + size
+        text = np.searchsorted(offsets, low, side="right") - 1
         yield pa.RecordBatch.from_arrays(
-            [part["_row"].take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32)),
-             pa.array(run_hashes(found.sums, at, at + size).view(np.int64))], names=["_row", "start", "window"])
+            [part["_row"].take(pa.array(text)), pa.array(anchor[first].view(np.int64)),
+             pa.array((low - offsets[text]).astype(np.int32)),
+             pa.array([data[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
+            names=["_row", "half", "start", "bytes"])
+
+
+def _repeated_spans(runs: DataFrame, size: int) -> DataFrame:
+    """Per row, the spans that repeated windows of its ``runs`` cover.
+
+    Equal windows have equal anchors, so runs are dealt out by anchor and only then taken apart into windows. Two
+    windows of a run overlap or touch, so its first and last repeated window bound all that is covered.
+    """
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = runs.repartition(parts, "half").select(
+        "*", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - size)).alias("step")).select(
+        "half", "_row", "start", "step", F.xxhash64(F.col("bytes").substr(F.col("step") + 1, F.lit(size))).alias("window"))
+    again = windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("half", "window"))).where("n > 1")
+    spans = again.groupBy("half", "_row", "start").agg(F.min("step").alias("first"), F.max("step").alias("last"))
+    return spans.groupBy("_row").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("first")).alias("low"), (F.col("start") + F.col("last") + size).alias("high"))).alias("_spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -101,11 +126,11 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
                                                      around.values.to_numpy().view(np.uint64)))
                     np.add.at(change, found.low[hit], 1)
                     np.add.at(change, found.high[hit], -1)
-        for i, starts in enumerate(part["_starts"]):
-            if starts.is_valid:
-                at = offsets[i] + starts.values.to_numpy()
-                np.add.at(change, at, 1)
-                np.add.at(change, at + size, -1)
+        for i, spans in enumerate(part["_spans"]):
+            if spans.is_valid:
+                low, high = (edge.to_numpy() for edge in spans.values.flatten())
+                np.add.at(change, offsets[i] + low, 1)
+                np.add.at(change, offsets[i] + high, -1)
         gone = np.cumsum(change[:-1]) > 0
         lengths = np.diff(offsets)
         for i in np.flatnonzero(part["_is_copy"].to_numpy(zero_copy_only=False).astype(bool) & (lengths >= size)):
@@ -118,7 +143,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
         columns = dict(zip(part.schema.names, part.columns))
         columns |= {"kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(lengths, pa.int64()),
                     "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())}
-        names = [name for name in columns if name not in ("_row", "_is_copy", "_around", "_starts")]
+        names = [name for name in columns if name not in ("_row", "_is_copy", "_around", "_spans")]
         yield pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
 
 
@@ -140,26 +165,26 @@ def cut_repeated_bytes(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
         "_row", F.lit(True).alias("_is_copy"), (F.col("_row") != F.col("first")).alias("later")), "text_copies")
     searched = rows.select("_row", "text").join(copies.where("later"), "_row", "left_anti")
 
-    anchors = write_once(searched.mapInArrow(lambda batches: _anchor_rows(batches, size),
-                                             "_row long, half long, around long, n long"), "byte_anchors")
-    repeated = anchors.groupBy("half").agg(F.sum("n").alias("total")).where("total > 1").select("half")
-    anchors = write_once(anchors.join(repeated, "half"), "repeated_anchors")
-    places = write_once(anchors.groupBy("half", "around").agg(F.sum("n").alias("n"), F.min("_row").alias("_row")),
-                        "surroundings")
-    settled = (anchors.join(places.where("n > 1").select("around"), "around")
-               .groupBy("_row").agg(F.collect_list("around").alias("_around")))
-
-    differing = places.groupBy("half").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("half")
-    edges = places.join(differing, "half").groupBy("_row").agg(F.collect_set("half").alias("halves"))
-    windows = write_once(searched.join(edges, "_row").select("_row", "text", "halves").mapInArrow(
-        lambda batches: _window_rows(batches, size), "_row long, start int, window long"), "byte_windows")
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    starts = windows.join(again, "window").groupBy("_row").agg(F.collect_list("start").alias("_starts"))
+    # Anchors are dealt out by hash once; all that is asked about equal ones is answered there.
+    alike, same_half = Window.partitionBy("half", "around"), Window.partitionBy("half")
+    anchors = searched.mapInArrow(lambda batches: _anchor_rows(batches, size), "_row long, half long, around long, n long")
+    anchors = anchors.withColumns({"alike": F.sum("n").over(alike), "first": F.min("_row").over(alike)}).withColumns({
+        "total": F.sum("n").over(same_half),
+        "differ": F.min("around").over(same_half) != F.max("around").over(same_half)}).where("total > 1")
+    anchors = write_once(anchors.select("_row", "half", "around", (F.col("alike") > 1).alias("settled"),
+                                        (F.col("differ") & (F.col("_row") == F.col("first"))).alias("edge")),
+                         "repeated_anchors")
+    settled = anchors.where("settled").groupBy("_row").agg(F.collect_list("around").alias("_around"))
+    # Of equal surroundings, one place stands for all.
+    edges = anchors.where("edge").groupBy("_row").agg(F.collect_set("half").alias("halves"))
+    runs = searched.join(edges, "_row").select("_row", "text", "halves").mapInArrow(
+        lambda batches: _edge_runs(batches, size), "_row long, half long, start int, bytes binary")
+    spans = write_once(_repeated_spans(runs, size), "repeated_spans")
 
     marked = (rows.join(copies.drop("later"), "_row", "left").join(settled, "_row", "left")
-              .join(starts, "_row", "left").withColumn("_is_copy", F.coalesce("_is_copy", F.lit(False))))
+              .join(spans, "_row", "left").withColumn("_is_copy", F.coalesce("_is_copy", F.lit(False))))
     zero = F.lit(0).cast("long")
-    out = marked.drop("_row", "_is_copy", "_around", "_starts").withColumns(
+    out = marked.drop("_row", "_is_copy", "_around", "_spans").withColumns(
         {"kept": F.lit(b""), "n_bytes": zero, "n_removed": zero, "n_spans": zero}).schema
     return marked.mapInArrow(lambda batches: _cut(batches, size), out)
 

@@ -3,7 +3,11 @@
 import random
 from collections import Counter
 
-from msgledger.llm.repeated_bytes import cut_repeated_bytes
+import numpy as np
+import pyarrow as pa
+
+from msgledger.llm.repeated_bytes import _edge_runs, _find_anchors, cut_repeated_bytes
+from msgledger.llm.text_hashes import text_bytes
 
 
 def _expected(docs, size):
@@ -35,6 +39,20 @@ def test_matches_plain_search(spark):
     assert found == _expected(docs, 200)
 
 
+def test_windows_travel_in_runs():
+    rng = random.Random(5)
+    docs = pa.record_batch({"_row": [7], "text": ["".join(rng.choices("abcdefg", k=5000))]})
+    halves = np.unique(_find_anchors(*text_bytes(docs["text"]), 200).half).view(np.int64).tolist()
+    runs = pa.Table.from_batches(_edge_runs(iter([docs.append_column("halves", pa.array([halves]))]), 200)).to_pylist()
+    assert sum(len(run["bytes"]) - 199 for run in runs) == 4801
+    assert len(runs) < 250
+
+
+def test_long_periods_are_cut_whole(spark):
+    docs = spark.createDataFrame([(1, "ab" * 900), (2, "q" + "ab" * 300 + "r")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in cut_repeated_bytes(docs).collect()} == {1: (1800, 1), 2: (600, 1)}
+
+
 def test_empty_table_and_other_columns(spark):
     assert cut_repeated_bytes(spark.createDataFrame([], "doc_id long, text string, half int")).collect() == []
     rows = cut_repeated_bytes(spark.createDataFrame([(None, "ab", 7, 1)], "doc_id long, text string, n_bytes int, n int"))
