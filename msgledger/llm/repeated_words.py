@@ -11,11 +11,11 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgledger.llm.arrow_rows import small_slices
-from msgledger.llm.storage import discard, write_once
+from msgledger.llm.storage import write_once
 from msgledger.llm.text_hashes import (NOT_SPACE, Words, find_words, mix, sliding, spelling_hashes, text_bytes,
                                        window_hashes)
 
@@ -75,12 +75,27 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
             keep[a:b] = np.isin(smallest[a:b], halves.values.to_numpy().view(np.uint64))
         at = np.flatnonzero(keep & whole)
         text = np.searchsorted(words.first, at, side="right") - 1
-        rows = pa.array(text)
+        windows, check = hashes[at], (checks[at] >> np.uint64(48)).astype(np.int64)
+        later = _repeats_here(part, text, windows, check)
+        rows = part["_row"].take(pa.array(text))
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"].take(rows), part["_row"].take(rows),
-             pa.array((at - words.first[text] << 16) + (checks[at] >> np.uint64(48)).astype(np.int64)),
-             pa.array(hashes[at].view(np.int64))],
-            names=["doc_id", "_row", "place", "window"])
+            [part["doc_id"].take(pa.array(text)), rows, pa.array((at - words.first[text] << 16) + check),
+             pa.array(windows.view(np.int64)), pa.array(rows.to_numpy(), mask=~later)],
+            names=["doc_id", "_row", "place", "window", "later_in"])
+
+
+def _repeats_here(part: pa.RecordBatch, text: np.ndarray, windows: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """Which windows also start earlier in the texts of ``part``; they need no comparison with other texts."""
+    ids = part["doc_id"]
+    by_id = np.lexsort((part["_row"].to_numpy(), ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))
+    rank = np.empty(len(by_id), np.int64)
+    rank[by_id] = np.arange(len(by_id))
+    order = np.argsort(rank[text], kind="stable")
+    order = order[np.argsort(windows[order], kind="stable")]
+    same = (windows[order[1:]] == windows[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
+    later = np.zeros(len(text), bool)
+    later[order[1:][same]] = True
+    return later
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -137,19 +152,20 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     copies = write_once(copies, "text_copies")
     searched = rows.select("_row", "doc_id", "text").join(copies, "_row", "left_anti")
 
-    anchors = write_once(searched.select("_row", "text").mapInArrow(
-        lambda batches: _half_windows(batches, size), "_row long, half long, n long"), "half_windows")
-    repeated = anchors.groupBy("half").agg(F.sum("n").alias("n")).where("n > 1").select("half")
-    candidates = anchors.join(repeated, "half").groupBy("_row").agg(F.collect_list("half").alias("halves"))
-    windows = write_once(searched.join(candidates, "_row").select("_row", "doc_id", "text", "halves").mapInArrow(
-        lambda batches: _whole_windows(batches, size),
-        "doc_id long, _row long, place long, window long"), "whole_windows")
-    discard(anchors)
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "_row", "place")).alias("first"),
-                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = (windows.join(first, "window").where("_row != first._row or place != first.place")
-             .where("place % 65536 = first.place % 65536")
+    # Each list of hashes is dealt out by hash once: counting and picking rows happen in the same place.
+    anchors = searched.select("_row", "text").mapInArrow(
+        lambda batches: _half_windows(batches, size), "_row long, half long, n long")
+    candidates = (anchors.withColumn("n", F.sum("n").over(Window.partitionBy("half"))).where("n > 1")
+                  .groupBy("_row").agg(F.collect_list("half").alias("halves")))
+    windows = searched.join(candidates, "_row").select("_row", "doc_id", "text", "halves").mapInArrow(
+        lambda batches: _whole_windows(batches, size), "doc_id long, _row long, place long, window long, later_in long")
+    # A very common window is compared once per slice of texts; its other places are dealt out by their row.
+    in_order = Window.partitionBy("window", "later_in").orderBy("doc_id", "_row", "place")
+    later = (windows.select("_row", "place", "later_in", F.row_number().over(in_order).alias("nth"),
+                            F.first("place").over(in_order).alias("first_place"))
+             .where("later_in is not null or nth > 1 and place % 65536 = first_place % 65536")
              .groupBy("_row").agg(F.collect_list((F.shiftright("place", 16)).cast("int")).alias("_starts")))
+    later = write_once(later, "later_windows")
     marked = rows.join(copies, "_row", "left").join(later, "_row", "left").withColumn(
         "_is_copy", F.coalesce("_is_copy", F.lit(False)))
     out = marked.drop("_row", "_is_copy", "_starts").withColumns(

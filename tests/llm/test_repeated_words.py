@@ -3,7 +3,9 @@
 import random
 import re
 
-from msgledger.llm.repeated_words import remove_repeats
+import pyarrow as pa
+
+from msgledger.llm.repeated_words import _anchors, _whole_windows, _words, remove_repeats
 
 
 def _expected(docs, size):
@@ -40,6 +42,16 @@ def test_words_of_regular_letters_are_told_apart(spark):
     assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 20}
 
 
+def test_common_window_is_rarely_compared():
+    # One line in every text: all but its first window are settled where they are read.
+    docs = pa.record_batch({"_row": pa.array(range(50)), "doc_id": pa.array([*range(49, 0, -1), None]), "text": ["x " * 30] * 50})
+    words = _words(docs["text"])
+    halves = pa.array([_anchors(words, 20)[1][:1].view("int64").tolist()] * 50)
+    found = pa.Table.from_batches(_whole_windows(iter([docs.append_column("halves", halves)]), 20)).to_pylist()
+    assert len(found) == 50 * 11
+    assert [(row["doc_id"], row["place"] >> 16) for row in found if row["later_in"] is None] == [(None, 0)]
+
+
 def test_empty_table_and_other_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_words string, start int")
     assert remove_repeats(empty).collect() == []
