@@ -71,6 +71,18 @@ def test_planted_groups_are_recovered(spark):
     assert len({next(iter(v)) for v in by_band.values()}) == 3
 
 
+def test_kmeans_keeps_its_vectors_itself(spark, monkeypatch):
+    # Made-up messages in two amount bands.
+    rows = spark.createDataFrame([("S", f"Paid Rs {base + i}") for base in (100, 90_000) for i in range(30)],
+                                 "sender string, content string")
+    levels, fit = [], mdl.KMeans.fit
+    monkeypatch.setattr(mdl.KMeans, "fit", lambda self, vectors: levels.append(vectors.storageLevel) or fit(self, vectors))
+    model = mdl.train(rows, k=2)
+    with mdl.with_vectors(model, rows) as vectors:
+        mdl.fit_clusters(mdl.fit_features(rows), vectors, k=2)
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)] * 2
+
+
 def test_model_vectors_equal_named_feature_rows(spark, sf_small):
     rows = _train_rows(spark, sf_small)
     features = mdl.fit_features(rows)
