@@ -83,6 +83,20 @@ def test_kmeans_keeps_its_vectors_itself(spark, monkeypatch):
     assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)] * 2
 
 
+def test_vocabulary_reaches_the_model_in_one_piece(spark, monkeypatch):
+    def one_by_one(terms, java_class):
+        raise AssertionError("terms are passed to the JVM one by one")
+
+    # Made-up messages; the term of a single one is left out.
+    rows = spark.createDataFrame([("S", "Paid grocer paid"), ("S", "paid baker"), (None, "baker grocer \u00e9 once")],
+                                 "sender string, content string")
+    monkeypatch.setattr(mdl.CountVectorizerModel, "_new_java_array", one_by_one)
+    features = mdl.fit_features(rows)
+    counter = next(s for s in features.pipeline.stages if isinstance(s, mdl.CountVectorizerModel))
+    assert list(counter.vocabulary) == ["paid", "baker", "grocer"]
+    assert [r["_m_tf"].toArray().tolist() for r in features.transform(rows.limit(1)).collect()] == [[2.0, 0.0, 1.0]]
+
+
 def test_model_vectors_equal_named_feature_rows(spark, sf_small):
     rows = _train_rows(spark, sf_small)
     features = mdl.fit_features(rows)
