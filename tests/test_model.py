@@ -97,6 +97,20 @@ def test_vocabulary_reaches_the_model_in_one_piece(spark, monkeypatch):
     assert [r["_m_tf"].toArray().tolist() for r in features.transform(rows.limit(1)).collect()] == [[2.0, 0.0, 1.0]]
 
 
+def test_kmeans_rounds_carry_no_feature_stages(spark, monkeypatch):
+    # Made-up messages in two amount bands.
+    rows = spark.createDataFrame([("S", f"Paid Rs {base + i}") for base in (100, 90_000) for i in range(30)],
+                                 "sender string, content string")
+    seen, fit = [], mdl.KMeans.fit
+    monkeypatch.setattr(mdl.KMeans, "fit", lambda self, vectors: seen.append((self, vectors)) or fit(self, vectors))
+    mdl.train(rows, k=2)
+    (kmeans, vectors), = seen
+    # The plan has no user function left, the column no list of terms, and no pass is spent on choosing a solver.
+    assert "UDF" not in vectors._jdf.queryExecution().toString()
+    assert vectors.schema[mdl.FEATURES].metadata == {}
+    assert kmeans.getSolver() == "row"
+
+
 def test_model_vectors_equal_named_feature_rows(spark, sf_small):
     rows = _train_rows(spark, sf_small)
     features = mdl.fit_features(rows)
